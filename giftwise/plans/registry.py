@@ -1,0 +1,25 @@
+"""Name of every job to its function of (spark, source folder)."""
+
+from __future__ import annotations
+
+from giftwise.plans import ledger
+
+JOBS = {
+    "export_contributions": ledger.export_contributions,
+    "filter_income_lines": ledger.filter_income_lines,
+    "classify_payment_instrument": ledger.classify_payment_instrument,
+    "sign_amounts": ledger.sign_amounts,
+    "default_contact_ids": ledger.default_contact_ids,
+    "consolidate_accounts": ledger.consolidate_accounts,
+    "label_accounts": ledger.label_accounts,
+    "net_contributions_by_type_instrument": ledger.net_contributions_by_type_instrument,
+    "contributions_per_contact_year": ledger.contributions_per_contact_year,
+    "top_donors": ledger.top_donors,
+    "donor_retention_by_first_year": ledger.donor_retention_by_first_year,
+    "approx_distinct_donors_by_fund_year": ledger.approx_distinct_donors_by_fund_year,
+    "approx_gift_quantiles_by_fund": ledger.approx_gift_quantiles_by_fund,
+    "assign_export_chunks": ledger.assign_export_chunks,
+    "export_manifest": ledger.export_manifest,
+    "quarantine_journal_lines": ledger.quarantine_journal_lines,
+    "repeated_journal_lines": ledger.repeated_journal_lines,
+}
