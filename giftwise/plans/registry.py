@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftwise.plans import ledger
+from giftwise.plans import contacts, ledger
 
 JOBS = {
     "export_contributions": ledger.export_contributions,
@@ -22,4 +22,33 @@ JOBS = {
     "export_manifest": ledger.export_manifest,
     "quarantine_journal_lines": ledger.quarantine_journal_lines,
     "repeated_journal_lines": ledger.repeated_journal_lines,
+    "select_contacts": contacts.select_contacts,
+    "quarantine_relations": contacts.quarantine_relations,
+    "project_contacts": contacts.project_contacts,
+    "parse_channels": contacts.parse_channels,
+    "parse_bank_details": contacts.parse_bank_details,
+    "normalize_address": contacts.normalize_address,
+    "resolve_modified_date": contacts.resolve_modified_date,
+    "repair_initials": contacts.repair_initials,
+    "normalize_titles": contacts.normalize_titles,
+    "classify_contacts": contacts.classify_contacts,
+    "compose_org_names": contacts.compose_org_names,
+    "add_role_suffix": contacts.add_role_suffix,
+    "suppress_addresses": contacts.suppress_addresses,
+    "decode_country": contacts.decode_country,
+    "standardize_country": contacts.standardize_country,
+    "resolve_editor": contacts.resolve_editor,
+    "attach_phones": contacts.attach_phones,
+    "attach_emails": contacts.attach_emails,
+    "attach_bank_slots": contacts.attach_bank_slots,
+    "link_households": contacts.link_households,
+    "households": contacts.households,
+    "derive_extra_contacts": contacts.derive_extra_contacts,
+    "assign_surrogate_ids": contacts.assign_surrogate_ids,
+    "append_seed_contacts": contacts.append_seed_contacts,
+    "check_unique_key": contacts.check_unique_key,
+    "mark_primary_phones": contacts.mark_primary_phones,
+    "contact_channel_coverage": contacts.contact_channel_coverage,
+    "contacts_by_country": contacts.contacts_by_country,
+    "shared_iban_report": contacts.shared_iban_report,
 }
