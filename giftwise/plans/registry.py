@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftwise.plans import contacts, ledger
+from giftwise.plans import contacts, ledger, mandates
 
 JOBS = {
     "export_contributions": ledger.export_contributions,
@@ -51,4 +51,12 @@ JOBS = {
     "contact_channel_coverage": contacts.contact_channel_coverage,
     "contacts_by_country": contacts.contacts_by_country,
     "shared_iban_report": contacts.shared_iban_report,
+    "select_active_pledges": mandates.select_active_pledges,
+    "derive_mandate_dates": mandates.derive_mandate_dates,
+    "resolve_financial_type": mandates.resolve_financial_type,
+    "find_mandate_reference": mandates.find_mandate_reference,
+    "attach_account_holder": mandates.attach_account_holder,
+    "build_mandates": mandates.build_mandates,
+    "pledges_without_reference": mandates.pledges_without_reference,
+    "pledge_income_by_fund": mandates.pledge_income_by_fund,
 }
