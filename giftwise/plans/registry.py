@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftwise.plans import contacts, ledger, mandates
+from giftwise.plans import banking, contacts, ledger, mandates
 
 JOBS = {
     "export_contributions": ledger.export_contributions,
@@ -59,4 +59,17 @@ JOBS = {
     "build_mandates": mandates.build_mandates,
     "pledges_without_reference": mandates.pledges_without_reference,
     "pledge_income_by_fund": mandates.pledge_income_by_fund,
+    "flatten_mutations": banking.flatten_mutations,
+    "normalize_transactions": banking.normalize_transactions,
+    "extract_party_account": banking.extract_party_account,
+    "extract_contact_reference": banking.extract_contact_reference,
+    "extract_party_name": banking.extract_party_name,
+    "flag_ignored": banking.flag_ignored,
+    "analyse_purpose": banking.analyse_purpose,
+    "dedupe_statement_imports": banking.dedupe_statement_imports,
+    "unknown_contact_references": banking.unknown_contact_references,
+    "match_contacts": banking.match_contacts,
+    "route_transactions": banking.route_transactions,
+    "create_contributions": banking.create_contributions,
+    "reconcile_bank_transactions": banking.reconcile_bank_transactions,
 }
