@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftwise.plans import banking, contacts, ledger, mandates
+from giftwise.plans import banking, contacts, history, ledger, mandates
 
 JOBS = {
     "export_contributions": ledger.export_contributions,
@@ -72,4 +72,16 @@ JOBS = {
     "route_transactions": banking.route_transactions,
     "create_contributions": banking.create_contributions,
     "reconcile_bank_transactions": banking.reconcile_bank_transactions,
+    "ingest_notes": history.ingest_notes,
+    "build_notes": history.build_notes,
+    "build_note_log": history.build_note_log,
+    "orphan_notes_report": history.orphan_notes_report,
+    "build_contact_log": history.build_contact_log,
+    "build_bank_accounts": history.build_bank_accounts,
+    "build_bank_references": history.build_bank_references,
+    "insert_missing_contacts": history.insert_missing_contacts,
+    "reload_crm_contacts": history.reload_crm_contacts,
+    "purge_log_range": history.purge_log_range,
+    "upsert_contact_dates": history.upsert_contact_dates,
+    "stage_contact_feeds": history.stage_contact_feeds,
 }
