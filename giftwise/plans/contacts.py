@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftwise.operators import channels as ch
+from giftwise.operators import components as cc
 from giftwise.operators import contacts as co
 from giftwise.operators import households as hh
 from giftwise.sources.tables import Tables
@@ -242,3 +243,24 @@ def shared_iban_report(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_contacts"), F.sort_array(F.collect_list("contact_id")).alias("contact_ids"))
         .filter(F.col("n_contacts") >= 2)
     )
+
+
+def link_contacts_by_shared_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Contacts grouped transitively by shared bank account, shared e-mail address or household link."""
+    s = ContactStages(spark, source)
+    nodes = s.selected.select("contact_id").distinct()
+    banks = s.banks.filter(F.col("iban").isNotNull() & (F.col("iban") != "")).join(nodes, "contact_id", "left_semi")
+    emails = (
+        s.channels.filter(F.col("key_type") == ch.EMAIL)
+        .select("contact_id", F.lower(F.trim("email")).alias("email_key"))
+        .filter(F.col("email_key") != "")
+        .join(nodes, "contact_id", "left_semi")
+    )
+    households = s.households.filter(F.col("address_owner").isNotNull()).select(
+        F.col("contact_id").alias("u"), F.col("address_owner").alias("v")
+    )
+    edges = cc.star_edges(banks, "iban").unionByName(cc.star_edges(emails, "email_key")).unionByName(households)
+    labelled = cc.component_sizes(cc.connected_components(edges))
+    return labelled.filter(F.col("size") >= 2).select(
+        F.col("node").alias("contact_id"), F.col("component").alias("component_id"), "size"
+    )

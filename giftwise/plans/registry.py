@@ -84,4 +84,5 @@ JOBS = {
     "purge_log_range": history.purge_log_range,
     "upsert_contact_dates": history.upsert_contact_dates,
     "stage_contact_feeds": history.stage_contact_feeds,
+    "link_contacts_by_shared_keys": contacts.link_contacts_by_shared_keys,
 }
