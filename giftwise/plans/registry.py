@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from giftwise.plans import banking, contacts, history, ledger, mandates
+from giftwise.streaming import jobs as streams
 
 JOBS = {
     "export_contributions": ledger.export_contributions,
@@ -85,4 +86,7 @@ JOBS = {
     "upsert_contact_dates": history.upsert_contact_dates,
     "stage_contact_feeds": history.stage_contact_feeds,
     "link_contacts_by_shared_keys": contacts.link_contacts_by_shared_keys,
+    "stream_bank_import": streams.stream_bank_import,
+    "stream_contribution_export": streams.stream_contribution_export,
+    "stream_fund_month_totals": streams.stream_fund_month_totals,
 }

@@ -42,6 +42,8 @@ def write_csv_chunks(chunked: DataFrame, target: str) -> None:
         .partitionBy("chunk")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .csv(target)
     )
