@@ -96,7 +96,10 @@ def upsert_contact_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_contact_feeds(spark: SparkSession, source: str) -> DataFrame:
     """Address owner, packed e-mail list and flag set per contact, as (contact_id, feed, value)."""
-    s = HistoryStages(spark, source)
+    return stage_contact_feeds_from(HistoryStages(spark, source))
+
+
+def stage_contact_feeds_from(s: ContactStages) -> DataFrame:
     legacy = (
         s.latest.select("contact_id", "cod")
         .join(s.households.select("contact_id", "address_owner"), "contact_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from giftwise.plans import banking, contacts, history, ledger, mandates
+from giftwise.plans import banking, contacts, history, ledger, mandates, migration
 from giftwise.streaming import jobs as streams
 
 JOBS = {
@@ -89,4 +89,7 @@ JOBS = {
     "stream_bank_import": streams.stream_bank_import,
     "stream_contribution_export": streams.stream_contribution_export,
     "stream_fund_month_totals": streams.stream_fund_month_totals,
+    "prepare_contacts": migration.prepare_contacts,
+    "load_contact_history": migration.load_contact_history,
+    "run_migration": migration.run_migration,
 }
