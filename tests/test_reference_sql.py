@@ -1,4 +1,8 @@
-"""Every job that has a DuckDB statement returns the same rows as that statement."""
+"""Every job that has a DuckDB statement returns the same rows as that statement.
+
+The statements are checked on a regular scale of the tables and on the small copy that
+carries nulls, repeated rows and repeated keys.
+"""
 
 import pytest
 
@@ -6,9 +10,12 @@ from giftwise import plans
 from giftwise.plans import registry
 
 from .compare import assert_same
+from .conftest import data_dir
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", plans.reference_sql_names())
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_reference_sql(spark, scale, name):
+    source = data_dir(scale)
     job = registry.JOBS[name]
-    assert_same(job(spark, sf), plans.reference_sql(name), sf)
+    assert_same(job(spark, source), plans.reference_sql(name), source)
