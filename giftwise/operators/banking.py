@@ -40,6 +40,17 @@ BATCH_TOTAL_REASON = "Dit is een incasso"
 TX_KEY = ["mutation_id", "line_no"]
 
 
+def join_on_transaction(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the transaction key, NULL-safe in the line number.
+
+    A statement record without lines is one transaction with a NULL line
+    number; a plain equi-join would lose it. Spark plans `<=>` as a hash-join key.
+    """
+    cond = (F.col("_l.mutation_id") == F.col("_r.mutation_id")) & F.col("_l.line_no").eqNullSafe(F.col("_r.line_no"))
+    extra = [F.col(f"_r.`{c}`") for c in right.columns if c not in TX_KEY]
+    return left.alias("_l").join(right.alias("_r"), cond, how).select("_l.*", *extra)
+
+
 def parse_amount(text: Column) -> Column:
     """Decimal amount of a text with '.' or a single ',' as decimal point; NULL when not a number."""
     single_comma = (F.size(F.split(text, ",")) == 2) & ~text.contains(".")
@@ -153,10 +164,12 @@ def analyse_purpose(tx: DataFrame, value_maps: DataFrame) -> DataFrame:
     )
 
 
+STATEMENT_FIELDS = ["Soort", "Datum", "Omschrijving", "MutatieRegels"]
+
+
 def dedupe_statement_imports(records: DataFrame) -> DataFrame:
     """Statements imported more than once: the lowest id is kept, the others listed."""
-    same = ["Soort", "Datum", "Omschrijving", "MutatieRegels"]
-    grouped = records.groupBy(*same).agg(
+    grouped = records.groupBy(*STATEMENT_FIELDS).agg(
         F.min("mutation_id").alias("kept_id"),
         F.count(F.lit(1)).alias("n_imports"),
         F.sort_array(F.collect_list("mutation_id")).alias("_ids"),
@@ -167,8 +180,12 @@ def dedupe_statement_imports(records: DataFrame) -> DataFrame:
 
 
 def first_imports(records: DataFrame) -> DataFrame:
-    """The records themselves, one per distinct statement (the first import)."""
-    kept = dedupe_statement_imports(records).select(F.col("kept_id").alias("mutation_id"))
+    """The records themselves, one per distinct statement (the first import).
+
+    Only the lowest id per statement is needed, so the grouping is a plain
+    `min` that Spark combines before the shuffle.
+    """
+    kept = records.groupBy(*STATEMENT_FIELDS).agg(F.min("mutation_id").alias("mutation_id")).select("mutation_id")
     return records.join(kept, "mutation_id", "left_semi")
 
 
@@ -248,8 +265,11 @@ def match_contacts(tx: DataFrame, contacts: DataFrame) -> DataFrame:
     profile's caps, with `n_contacts` > 1 marking forms shared by several
     contacts.
     """
-    payer = tx.filter(F.col("party_name").isNotNull() & (F.col("party_name") != "")).select(
-        *TX_KEY,
+    named = tx.filter(F.col("party_name").isNotNull() & (F.col("party_name") != "")).select(*TX_KEY, "party_name")
+    # The score depends on the payer name alone, so each distinct name is scored once and
+    # the scores are joined back: a name carried by many transactions costs one comparison.
+    payer = named.select("party_name").distinct().select(
+        "party_name",
         F.lower(F.col("party_name")).alias("_payer"),
         F.lower(F.substring(_first_word(F.col("party_name")), 1, 1)).alias("_initial"),
         (F.length(_first_word(F.col("party_name"))) == 1).alias("_by_initial"),
@@ -257,19 +277,25 @@ def match_contacts(tx: DataFrame, contacts: DataFrame) -> DataFrame:
     )
     keyed = payer.select("*", F.explode(F.array_distinct(_block_keys(F.col("_initial"), F.col("_surname")))).alias("block"))
     forms = name_forms(contacts)
-    pairs = keyed.join(forms, "block", "inner").dropDuplicates([*TX_KEY, "initial_form", "full_form"])
-    by_name = pairs.select(
-        *TX_KEY, "contact_id", "n_contacts",
+    pairs = keyed.join(forms, "block", "inner").dropDuplicates(["party_name", "initial_form", "full_form"])
+    scored = pairs.select(
+        "party_name", "contact_id", "n_contacts",
         _similarity(F.col("_payer"), F.when(F.col("_by_initial"), F.col("initial_form")).otherwise(F.col("full_form"))).alias("score"),
-        F.lit("name").alias("source"),
-    )
+    ).filter(F.col("score") >= min(AUTOMATIC.hard_cap, MANUAL.hard_cap))
+    by_name = named.join(scored, "party_name").select(*TX_KEY, "contact_id", "n_contacts", "score", F.lit("name").alias("source"))
     known = contacts.select("contact_id").distinct()
     by_reference = tx.filter(F.col("contact_id").isNotNull()).select(*TX_KEY, "contact_id").join(
         known, "contact_id", "left_semi"
     ).select(*TX_KEY, "contact_id", F.lit(1).cast("bigint").alias("n_contacts"), F.lit(1.0).alias("score"), F.lit("reference").alias("source"))
     candidates = by_name.unionByName(by_reference)
-    best = candidates.groupBy(*TX_KEY, "contact_id").agg(
-        F.max("score").alias("score"), F.max("n_contacts").alias("n_contacts"), F.min("source").alias("source")
+    # One candidate per contact: the best score, a payment reference first on equal
+    # scores; its form count and source come with it.
+    top = F.max(F.struct("score", (F.col("source") == "reference").alias("_ref"), F.negative("n_contacts").alias("_neg_n")))
+    best = candidates.groupBy(*TX_KEY, "contact_id").agg(top.alias("_b")).select(
+        *TX_KEY, "contact_id",
+        F.col("_b.score").alias("score"),
+        (-F.col("_b._neg_n")).alias("n_contacts"),
+        F.when(F.col("_b._ref"), F.lit("reference")).otherwise(F.lit("name")).alias("source"),
     )
     per_profile = []
     for p in (AUTOMATIC, MANUAL):
@@ -294,13 +320,13 @@ def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float =
         F.max(F.struct("score", F.negative("contact_id").alias("_neg"), "n_contacts")).alias("_auto_best"),
         F.count(F.lit(1)).alias("_auto_n"),
     )
-    tied = auto.join(top_auto.select(*TX_KEY, "_auto_score"), TX_KEY).filter(F.col("score") == F.col("_auto_score")).groupBy(
+    tied = join_on_transaction(auto, top_auto.select(*TX_KEY, "_auto_score")).filter(F.col("score") == F.col("_auto_score")).groupBy(
         *TX_KEY
     ).agg(F.count(F.lit(1)).alias("_auto_ties"))
     manual = candidates.filter(F.col("profile") == MANUAL.name).groupBy(*TX_KEY).agg(
         F.max(F.struct("score", F.negative("contact_id").alias("_neg"))).alias("_manual_best")
     )
-    joined = tx.join(top_auto, TX_KEY, "left").join(tied, TX_KEY, "left").join(manual, TX_KEY, "left")
+    joined = join_on_transaction(join_on_transaction(join_on_transaction(tx, top_auto, "left"), tied, "left"), manual, "left")
     clear = (
         F.col("_auto_score").isNotNull()
         & (F.col("_auto_score") >= threshold)

@@ -17,19 +17,27 @@ def _normalized(spark: SparkSession, source: str) -> DataFrame:
     return bk.normalize_transactions(bk.flatten_mutations(Tables(spark, source).bank_mutations))
 
 
+def analyse_records(records: DataFrame, value_maps: DataFrame) -> DataFrame:
+    """Statement records to normalised transactions with party, reference, flags and fund."""
+    tx = bk.analyse_transactions(bk.normalize_transactions(bk.flatten_mutations(records)))
+    return bk.analyse_purpose(tx, value_maps)
+
+
 def _analysed(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
-    tx = bk.analyse_transactions(bk.normalize_transactions(bk.flatten_mutations(t.bank_mutations)))
-    return bk.analyse_purpose(tx, t.value_maps)
+    return analyse_records(t.bank_mutations, t.value_maps)
 
 
-def _match_contacts_input(spark: SparkSession, source: str) -> DataFrame:
+def matching_contacts(relations: DataFrame) -> DataFrame:
     """Migrated legacy contacts with cleansed first names, one row per contact id."""
-    t = Tables(spark, source)
-    latest = co.latest_rows(co.select_contacts(t.relations))
+    latest = co.latest_rows(co.select_contacts(relations))
     return co.repair_initials(latest).select("contact_id", "voornaam", "na2", "na1")
 
 
+def _match_contacts_input(spark: SparkSession, source: str) -> DataFrame:
+    return matching_contacts(Tables(spark, source).relations)
+
+
 def flatten_mutations(spark: SparkSession, source: str) -> DataFrame:
     return bk.flatten_mutations(Tables(spark, source).bank_mutations)
 
@@ -92,25 +100,33 @@ def route_transactions(spark: SparkSession, source: str) -> DataFrame:
     return bk.route_transactions(tx, candidates)
 
 
-def _bank_references(spark: SparkSession, source: str) -> DataFrame:
-    t = Tables(spark, source)
-    latest = co.latest_rows(co.select_contacts(t.relations))
-    slots = ch.attach_bank_slots(latest, ch.parse_bank_details(t.relation_keys))
+def bank_references(relations: DataFrame, relation_keys: DataFrame) -> DataFrame:
+    """IBAN reference of every migrated bank account with its composed account id."""
+    latest = co.latest_rows(co.select_contacts(relations))
+    slots = ch.attach_bank_slots(latest, ch.parse_bank_details(relation_keys))
     rows = ch.bank_slot_rows(slots)
     return rows.select(F.col("iban").alias("reference"), (F.col("contact_id") * 10 + F.col("slot")).alias("ba_id"))
 
 
+def _bank_references(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return bank_references(t.relations, t.relation_keys)
+
+
 def create_contributions(spark: SparkSession, source: str) -> DataFrame:
     return bk.create_contributions(route_transactions(spark, source), _bank_references(spark, source))
 
 
 def reconcile_bank_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Every transaction with its analysis, route and, when created, its contribution link."""
-    tx = _analysed(spark, source)
-    routed = bk.route_transactions(tx, bk.match_contacts(tx, _match_contacts_input(spark, source)))
-    created = bk.create_contributions(routed, _bank_references(spark, source)).select(*KEY, "bank_account_id", "name_id")
-    return (
-        tx.select(*KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label")
-        .join(routed, KEY, "left")
-        .join(created, KEY, "left")
-    )
+    t = Tables(spark, source)
+    return reconcile_records(t.bank_mutations, t.relations, t.relation_keys, t.value_maps)
+
+
+def reconcile_records(records: DataFrame, relations: DataFrame, relation_keys: DataFrame, value_maps: DataFrame) -> DataFrame:
+    """Reconcile the given statement records against the migrated contacts and their bank accounts."""
+    tx = analyse_records(records, value_maps)
+    routed = bk.route_transactions(tx, bk.match_contacts(tx, matching_contacts(relations)))
+    created = bk.create_contributions(routed, bank_references(relations, relation_keys)).select(*KEY, "bank_account_id", "name_id")
+    base = tx.select(*KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label")
+    return bk.join_on_transaction(bk.join_on_transaction(base, routed, "left"), created, "left")

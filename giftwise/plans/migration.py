@@ -2,7 +2,8 @@
 
 `run_migration` writes every output in dependency order: note bodies,
 prepared contacts, the CRM contact reload, the importer feeds, mandates, the
-history snapshots and the contribution export. The shared intermediate
+bank statements (each statement once, however often it was imported) and their
+reconciled transactions, the history snapshots and the contribution export. The shared intermediate
 stages are written once to the run folder and read back, which cuts their
 lineage: later steps (and retried tasks after a lost executor) read the
 written tables instead of recomputing the whole chain.
@@ -16,10 +17,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftwise.operators import banking as bk
 from giftwise.operators import channels as ch
 from giftwise.operators import contacts as co
 from giftwise.operators import history as hi
 from giftwise.operators import ledger, mandates
+from giftwise.plans import banking as banking_jobs
 from giftwise.plans import history as history_jobs
 from giftwise.plans.history import HistoryStages
 from giftwise.session import state_root
@@ -180,6 +183,9 @@ def run_migration_to(spark: SparkSession, source: str, target: str) -> DataFrame
     save("crm_contacts_reloaded", stages.crm_reloaded)
     save("contact_feeds", history_jobs.stage_contact_feeds_from(stages))
     save("mandates", mandates.build_mandates(t.policies, t.journal_lines, t.relation_keys, t.value_maps))
+    save("bank_statements", bk.first_imports(t.bank_mutations))
+    statements = spark.read.parquet(os.path.join(target, "bank_statements"))
+    save("bank_transactions", banking_jobs.reconcile_records(statements, t.relations, t.relation_keys, t.value_maps))
     for name, df in history_snapshots(stages).items():
         save(name, df)
     contributions = ledger.build_contributions(t.journal_lines, t.value_maps)
