@@ -13,6 +13,65 @@ from giftwise.plans.contacts import ContactStages
 from giftwise.sources import notes as nt
 
 
+# DuckDB statements of the three note jobs. Besides the input tables they read two
+# views: `note_bodies` (id, notitie), the result of ingest_notes, and
+# `crm_contact_ids` (id), the ids of the reloaded CRM contact table; zip archives
+# and the reload have their own checks, so these state only the note rules.
+_OWNED_NOTES_SQL = """
+WITH h AS (SELECT DISTINCT * FROM note_headers),
+owned AS (
+    SELECT h.*, TRY_CAST(substr(sleutel, 4) AS BIGINT) AS entity_id, TRY_CAST(bestnummer AS BIGINT) AS n
+    FROM h
+    WHERE starts_with(lower(sleutel), 'ass') AND regexp_full_match(substr(sleutel, 4), '[0-9]+')
+      AND TRY_CAST(substr(sleutel, 4) AS BIGINT) IN (SELECT id FROM crm_contact_ids)
+),
+numbered AS (
+    SELECT TRY_CAST('2' || CASE WHEN length(CAST(n AS VARCHAR)) >= 4 THEN CAST(n AS VARCHAR)
+                               ELSE lpad(CAST(n AS VARCHAR), 4, '0') END AS BIGINT) AS id,
+           'contact' AS entity_table, entity_id,
+           (SELECT min(b.notitie) FROM note_bodies b WHERE b.id = owned.n) AS note,
+           coalesce((SELECT min(e.contact_id) FROM editors e
+                     WHERE lower(rtrim(e.opc)) = lower(rtrim(owned.opc)) AND owned.opc <> ''), 1) AS contact_id,
+           CASE WHEN mutd = DATE '1970-01-01' THEN bdat ELSE mutd END AS modified_date,
+           CAST(NULL AS VARCHAR) AS subject, 0 AS privacy, n, bdat, mutd, bestnummer
+    FROM owned
+),
+notes AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY bestnummer) AS rn FROM numbered
+    ) WHERE rn = 1
+)
+"""
+
+BUILD_NOTES_SQL = _OWNED_NOTES_SQL + """
+SELECT id, entity_table, entity_id, note, contact_id, modified_date, subject, privacy FROM notes
+"""
+
+BUILD_NOTE_LOG_SQL = _OWNED_NOTES_SQL + """
+SELECT 'contact' AS entity_table, entity_id, 'note,' || CAST(n AS VARCHAR) AS data, contact_id AS modified_id,
+       bdat AS modified_date
+FROM notes
+UNION ALL
+SELECT 'contact', entity_id, 'note,' || CAST(n AS VARCHAR), contact_id, mutd
+FROM notes
+WHERE mutd IS NOT NULL AND mutd <> DATE '1970-01-01'
+"""
+
+ORPHAN_NOTES_SQL = """
+SELECT bestnummer, sleutel, reason FROM (
+    SELECT bestnummer, sleutel,
+           CASE WHEN sleutel IS NULL OR NOT starts_with(lower(sleutel), 'ass') THEN 'not_contact'
+                WHEN NOT regexp_full_match(substr(sleutel, 4), '[0-9]+')
+                     OR TRY_CAST(substr(sleutel, 4) AS BIGINT) NOT IN (SELECT id FROM crm_contact_ids)
+                     THEN 'unknown_contact'
+                WHEN NOT EXISTS (SELECT 1 FROM note_bodies b
+                                 WHERE b.id = TRY_CAST(bestnummer AS BIGINT) AND b.notitie <> '') THEN 'no_body'
+           END AS reason
+    FROM (SELECT DISTINCT bestnummer, sleutel FROM note_headers)
+) WHERE reason IS NOT NULL
+"""
+
+
 class HistoryStages(ContactStages):
     """Contact stages plus the CRM-side results that depend on them."""
 

@@ -11,12 +11,15 @@ import duckdb
 from giftwise.sources.tables import SCHEMAS, table_path
 
 
-def duckdb_rows(sql: str, source: str):
+def duckdb_rows(sql: str, source: str, views: dict[str, str] | None = None):
+    """Rows of `sql` over the tables of `source`, plus extra Parquet folders named in `views`."""
     con = duckdb.connect()
     for name in SCHEMAS:
         path = table_path(source, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -45,8 +48,8 @@ def normalized(rows):
     return sorted(out, key=repr)
 
 
-def assert_same(spark_df, sql: str, source: str):
-    cols, expected = duckdb_rows(sql, source)
+def assert_same(spark_df, sql: str, source: str, views: dict[str, str] | None = None):
+    cols, expected = duckdb_rows(sql, source, views)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = normalized(spark_df.collect())
     want = normalized(expected)
