@@ -6,6 +6,12 @@ splits a hot key across partitions), numbered inside each partition, and
 shifted by the running total of the preceding partitions' row counts. That
 table of offsets has one row per partition, so broadcasting it is bounded by
 the partition count, not by the data.
+
+The range bounds come from a sample of the input, and a second evaluation of
+the same plan (another branch of the query, or a retried stage after a lost
+executor) may sample different bounds. The sorted partitions are therefore
+written once as a reliable checkpoint in `spark.checkpoint.dir`, and both the
+counts and the numbering read those files.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftwise.session import state_root
+
 
 def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", start: int | Column = 0) -> DataFrame:
     """Add `name` = start + 1, start + 2, ... following `order` (ascending, NULL first).
@@ -35,6 +43,8 @@ def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", s
         # read in the sorted order of that partition.
         .withColumn(local, F.monotonically_increasing_id() - F.shiftleft(F.col(part).cast("bigint"), 33))
     )
+    state_root(spark)
+    sorted_rows = sorted_rows.checkpoint(eager=True)
     counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("_gw_rows"))
     offsets = counts.select(
         part,
