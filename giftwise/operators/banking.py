@@ -297,36 +297,45 @@ def match_contacts(tx: DataFrame, contacts: DataFrame) -> DataFrame:
         (-F.col("_b._neg_n")).alias("n_contacts"),
         F.when(F.col("_b._ref"), F.lit("reference")).otherwise(F.lit("name")).alias("source"),
     )
-    per_profile = []
-    for p in (AUTOMATIC, MANUAL):
-        kept = best.filter(F.col("score") >= p.hard_cap)
-        w = Window.partitionBy(*TX_KEY)
-        n_left = F.count(F.lit(1)).over(w)
-        filtered = kept.withColumn("_n", n_left).filter((F.col("_n") < p.soft_minimum) | (F.col("score") >= p.soft_cap))
-        per_profile.append(filtered.drop("_n").withColumn("profile", F.lit(p.name)))
-    return per_profile[0].unionByName(per_profile[1])
+    # One window over the transaction counts the candidates above each profile's hard
+    # cap; each candidate then yields a row per profile it survives.
+    w = Window.partitionBy(*TX_KEY)
+    profiles = (AUTOMATIC, MANUAL)
+    counted = best.filter(F.col("score") >= min(p.hard_cap for p in profiles)).withColumns(
+        {f"_n_{p.name}": F.sum(F.when(F.col("score") >= p.hard_cap, 1).otherwise(0)).over(w) for p in profiles}
+    )
+    kept_by = [
+        F.when(
+            (F.col("score") >= p.hard_cap) & ((F.col(f"_n_{p.name}") < p.soft_minimum) | (F.col("score") >= p.soft_cap)),
+            F.lit(p.name),
+        )
+        for p in profiles
+    ]
+    return (
+        counted.select(*best.columns, F.explode(F.array(*kept_by)).alias("profile"))
+        .filter(F.col("profile").isNotNull())
+    )
 
 
-def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
-    """One route per transaction: ignore, create (one clear automatic candidate) or manual.
+def _route_all(tx: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Every column of `tx` plus the route and its match or suggestions.
 
-    Manual transactions carry a contact suggestion (the best manual
-    candidate, factor 0.5, default financial type) and an ignore suggestion
-    (factor 0.1).
+    The candidates are read once: a window gives the top automatic score of
+    each transaction and one grouped aggregation on the same partitioning
+    gives the best automatic candidate, its ties and the best manual
+    candidate.
     """
-    auto = candidates.filter(F.col("profile") == AUTOMATIC.name)
-    top_auto = auto.groupBy(*TX_KEY).agg(
-        F.max("score").alias("_auto_score"),
-        F.max(F.struct("score", F.negative("contact_id").alias("_neg"), "n_contacts")).alias("_auto_best"),
-        F.count(F.lit(1)).alias("_auto_n"),
+    w = Window.partitionBy(*TX_KEY)
+    is_auto = F.col("profile") == AUTOMATIC.name
+    is_manual = F.col("profile") == MANUAL.name
+    top = candidates.withColumn("_top", F.max(F.when(is_auto, F.col("score"))).over(w))
+    summary = top.groupBy(*TX_KEY).agg(
+        F.max(F.when(is_auto, F.col("score"))).alias("_auto_score"),
+        F.max(F.when(is_auto, F.struct("score", F.negative("contact_id").alias("_neg"), "n_contacts"))).alias("_auto_best"),
+        F.sum(F.when(is_auto & (F.col("score") == F.col("_top")), 1).otherwise(0)).alias("_auto_ties"),
+        F.max(F.when(is_manual, F.struct("score", F.negative("contact_id").alias("_neg")))).alias("_manual_best"),
     )
-    tied = join_on_transaction(auto, top_auto.select(*TX_KEY, "_auto_score")).filter(F.col("score") == F.col("_auto_score")).groupBy(
-        *TX_KEY
-    ).agg(F.count(F.lit(1)).alias("_auto_ties"))
-    manual = candidates.filter(F.col("profile") == MANUAL.name).groupBy(*TX_KEY).agg(
-        F.max(F.struct("score", F.negative("contact_id").alias("_neg"))).alias("_manual_best")
-    )
-    joined = join_on_transaction(join_on_transaction(join_on_transaction(tx, top_auto, "left"), tied, "left"), manual, "left")
+    joined = join_on_transaction(tx, summary, "left")
     clear = (
         F.col("_auto_score").isNotNull()
         & (F.col("_auto_score") >= threshold)
@@ -336,7 +345,7 @@ def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float =
     )
     route = F.when(F.col("ignored"), F.lit("ignore")).when(clear, F.lit("create")).otherwise(F.lit("manual"))
     return joined.select(
-        *TX_KEY,
+        *tx.columns,
         route.alias("route"),
         F.when(route == "create", -F.col("_auto_best._neg")).alias("matched_contact_id"),
         F.when(route == "create", F.col("_auto_score")).alias("match_score"),
@@ -346,10 +355,43 @@ def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float =
             "suggested_financial_type_id"
         ),
         F.when(route == "manual", F.lit(IGNORE_SUGGESTION_FACTOR)).alias("ignore_suggestion_score"),
-        "amount", "booking_date", "party_iban", "financial_type_id", "payment_instrument_id", "reason",
     )
 
 
+ROUTE_COLUMNS = [
+    "route", "matched_contact_id", "match_score", "suggested_contact_id", "suggestion_score",
+    "suggested_financial_type_id", "ignore_suggestion_score",
+]
+ROUTED_TX_COLUMNS = ["amount", "booking_date", "party_iban", "financial_type_id", "payment_instrument_id", "reason"]
+
+
+def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
+    """One route per transaction: ignore, create (one clear automatic candidate) or manual.
+
+    Manual transactions carry a contact suggestion (the best manual
+    candidate, factor 0.5, default financial type) and an ignore suggestion
+    (factor 0.1).
+    """
+    return _route_all(tx, candidates, threshold).select(*TX_KEY, *ROUTE_COLUMNS, *ROUTED_TX_COLUMNS)
+
+
+def account_ids(bank_references: DataFrame) -> DataFrame:
+    """The bank account holding each IBAN: the lowest account id when several do."""
+    return bank_references.groupBy(F.col("reference").alias("_account_iban")).agg(F.min("ba_id").alias("bank_account_id"))
+
+
+def reconcile(tx: DataFrame, candidates: DataFrame, bank_references: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
+    """Every transaction with its route and, when created, the linked bank account and name.
+
+    The account lookup joins only created transactions (the key is NULL for
+    the others), so the routes are computed once.
+    """
+    routed = _route_all(tx, candidates, threshold)
+    key = F.when(F.col("route") == "create", F.col("party_iban"))
+    linked = routed.join(account_ids(bank_references), key == F.col("_account_iban"), "left")
+    return linked.withColumn("name_id", F.floor(F.col("bank_account_id") / 10).cast("bigint")).drop("_account_iban")
+
+
 def create_contributions(routed: DataFrame, bank_references: DataFrame) -> DataFrame:
     """Contribution rows for the automatically routed transactions.
 
@@ -358,7 +400,7 @@ def create_contributions(routed: DataFrame, bank_references: DataFrame) -> DataF
     holds it (lowest account id when several do), whose contact is the name
     reference.
     """
-    accounts = bank_references.groupBy(F.col("reference").alias("party_iban")).agg(F.min("ba_id").alias("bank_account_id"))
+    accounts = account_ids(bank_references).withColumnRenamed("_account_iban", "party_iban")
     created = routed.filter(F.col("route") == "create").join(accounts, "party_iban", "left")
     return created.select(
         *TX_KEY,

@@ -126,7 +126,8 @@ def reconcile_bank_transactions(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_records(records: DataFrame, relations: DataFrame, relation_keys: DataFrame, value_maps: DataFrame) -> DataFrame:
     """Reconcile the given statement records against the migrated contacts and their bank accounts."""
     tx = analyse_records(records, value_maps)
-    routed = bk.route_transactions(tx, bk.match_contacts(tx, matching_contacts(relations)))
-    created = bk.create_contributions(routed, bank_references(relations, relation_keys)).select(*KEY, "bank_account_id", "name_id")
-    base = tx.select(*KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label")
-    return bk.join_on_transaction(bk.join_on_transaction(base, routed, "left"), created, "left")
+    out = bk.reconcile(tx, bk.match_contacts(tx, matching_contacts(relations)), bank_references(relations, relation_keys))
+    return out.select(
+        *KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label",
+        *bk.ROUTE_COLUMNS, *bk.ROUTED_TX_COLUMNS, "bank_account_id", "name_id",
+    )
