@@ -1,6 +1,8 @@
 """End-to-end jobs: the prepared contact table, the CRM history snapshots and the full run.
 
-`run_migration` writes every output in dependency order: note bodies,
+`run_migration` writes every output in dependency order: the side tables of
+legacy contacts and journal lines that cannot be migrated (whole rows with
+their reason), note bodies,
 prepared contacts, the CRM contact reload, the importer feeds, mandates, the
 bank statements (each statement once, however often it was imported) and their
 reconciled transactions, the history snapshots and the contribution export. The shared intermediate
@@ -178,6 +180,8 @@ def run_migration_to(spark: SparkSession, source: str, target: str) -> DataFrame
         write_table(df, path)
         outputs.append((name, path))
 
+    save("quarantined_relations", co.quarantine_contacts(t.relations))
+    save("quarantined_journal_lines", ledger.quarantine_journal_lines(t.journal_lines))
     save("note_bodies", stages.note_bodies)
     save("prepared_contacts", prepare_contacts_from(stages))
     save("crm_contacts_reloaded", stages.crm_reloaded)

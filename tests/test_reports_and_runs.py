@@ -103,7 +103,7 @@ def test_full_run_writes_every_output(spark, tmp_path):
     expected = {
         "note_bodies", "prepared_contacts", "crm_contacts_reloaded", "contact_feeds", "mandates", "bank_statements",
         "bank_transactions", "crm_contacts", "crm_log", "crm_notes", "bank_accounts", "bank_references", "crm_phones",
-        "contributions",
+        "contributions", "quarantined_relations", "quarantined_journal_lines",
     }
     assert set(result) == expected
     assert result["prepared_contacts"][1] == migration.prepare_contacts(spark, source).count()
@@ -115,6 +115,8 @@ def test_full_run_writes_every_output(spark, tmp_path):
     for name, n in history.items():
         assert result[name][1] == n, name
     assert result["bank_transactions"][1] <= banking_jobs.reconcile_bank_transactions(spark, source).count()
+    side = spark.read.parquet(result["quarantined_journal_lines"][0])
+    assert set(Tables(spark, source).journal_lines.columns) <= set(side.columns) and "reason" in side.columns
 
 
 def test_prepared_contacts_have_one_row_per_id(spark):
