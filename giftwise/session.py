@@ -33,16 +33,20 @@ def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and streaming state: `spark.checkpoint.dir`.
 
     On a cluster this must be set to a shared file system. Only a local
-    session without the setting gets a fresh temporary folder of its own.
+    session without the setting gets a fresh temporary folder of its own,
+    kept as the context's checkpoint folder (the setting itself cannot be
+    changed on a running session).
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs")
     folder = tempfile.mkdtemp(prefix="giftwise-state-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
