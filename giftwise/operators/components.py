@@ -63,6 +63,21 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has one edge and no edge ends at a node that has one.
+
+    Edges point to smaller ids, so each star's center is then the smallest id
+    of its component and the labels are final; this ends the iteration a round
+    earlier than waiting for an unchanged edge set, with one aggregation and
+    one semi-join instead of two set differences.
+    """
+    stats = edges.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("u").alias("n_sources")).first()
+    if stats["n"] != stats["n_sources"]:
+        return False
+    targets = edges.select(F.col("v").alias("u"))
+    return targets.join(edges.select("u"), "u", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id in it.
 
@@ -72,9 +87,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         after_large = _cut(_large_star(current))
         after_small = _cut(_small_star(after_large))
-        changed = after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
         current = after_small
-        if changed == 0:
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
