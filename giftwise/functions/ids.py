@@ -10,8 +10,8 @@ the partition count, not by the data.
 The range bounds come from a sample of the input, and a second evaluation of
 the same plan (another branch of the query, or a retried stage after a lost
 executor) may sample different bounds. The sorted partitions are therefore
-written once as a reliable checkpoint in `spark.checkpoint.dir`, and both the
-counts and the numbering read those files.
+written once, with their place, as a table in the shared folder, and both the
+counts and the numbering read that table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from giftwise.session import state_root
+from giftwise.session import stored
 
 
 def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", start: int | Column = 0) -> DataFrame:
@@ -43,8 +43,7 @@ def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", s
         # read in the sorted order of that partition.
         .withColumn(local, F.monotonically_increasing_id() - F.shiftleft(F.col(part).cast("bigint"), 33))
     )
-    state_root(spark)
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sorted_rows = stored(sorted_rows, "numbering")
     counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("_gw_rows"))
     offsets = counts.select(
         part,

@@ -10,7 +10,7 @@ al., "Connected Components in MapReduce and Beyond", SoCC 2014): every round
 is a few grouped aggregations and joins, the number of rounds grows with the
 logarithm of the component size rather than its diameter, and at the end
 every component is a star around its smallest id. Each round's edges are
-checkpointed to cut the lineage.
+written as a table to cut the lineage.
 """
 
 from __future__ import annotations
@@ -18,9 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftwise.session import state_root
-
-MAX_ROUNDS = 100
+from giftwise.session import stored
 
 
 def star_edges(memberships: DataFrame, key: str, node: str = "contact_id") -> DataFrame:
@@ -58,11 +56,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).filter(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    state_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has one edge and no edge ends at a node that has one.
 
@@ -78,20 +71,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return targets.join(edges.select("u"), "u", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id in it.
 
     `edges` has columns u and v (node ids, u != v).
     """
-    current = _cut(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct())
-    for _ in range(max_rounds):
-        after_large = _cut(_large_star(current))
-        after_small = _cut(_small_star(after_large))
-        current = after_small
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    current = stored(edges.filter(F.col("u") != F.col("v")).select("u", "v").distinct(), "components")
+    while not _is_star_forest(current):
+        current = stored(_small_star(_large_star(current)), "components")
     # At convergence every edge points from a node to its component's center.
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centers = current.select(F.col("v").alias("node"), F.col("v").alias("component"))

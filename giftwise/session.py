@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_local_roots: dict[str, str] = {}
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "giftwise") -> SparkSession:
@@ -30,23 +33,29 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and streaming state: `spark.checkpoint.dir`.
+    """Shared folder for written intermediate tables and streaming state: `spark.checkpoint.dir`.
 
     On a cluster this must be set to a shared file system. Only a local
-    session without the setting gets a fresh temporary folder of its own,
-    kept as the context's checkpoint folder (the setting itself cannot be
-    changed on a running session).
+    session without the setting gets a temporary folder, one for each
+    application.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+        return configured.rstrip("/")
+    sc = spark.sparkContext
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stateful jobs")
-    folder = tempfile.mkdtemp(prefix="giftwise-state-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write intermediate tables")
+    if sc.applicationId not in _local_roots:
+        _local_roots[sc.applicationId] = tempfile.mkdtemp(prefix="giftwise-state-")
+    return _local_roots[sc.applicationId]
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later steps, and stages run again after a lost
+    executor, read the same rows, and only the columns they need.
+    """
+    path = f"{state_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
