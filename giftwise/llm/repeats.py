@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftwise.llm.packing import DEALT, bucket_count, deal, opened
 from giftwise.llm.text import SECOND_BASE, Names, chunks, sliding_min
 from giftwise.session import stored
 
 PLANES = (("core", "u4"), ("name", "u8"), ("id", "i8"), ("tag", "u4"), ("at", "u4"), ("n", "u2"), ("state", "u1"))
 #: A stretch alone in its batch; one with equal stretches in its batch; one already known to repeat.
 ALONE, TWIN, KNOWN = 0, 1, 2
-DEALT = "bucket int, payload binary"
 FOUND = "id long, tag long, at long, n int, edge boolean"
 NO_ID = -(2**63)
 
@@ -144,7 +144,6 @@ def _repeats(part: dict[str, np.ndarray], earlier: bool) -> tuple[dict[str, np.n
 
 def _dealt(rows: Iterator[dict[str, np.ndarray]], buckets: int, earlier: bool) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to one stretch of a name and pack it into one row for each bucket."""
-    codec = pa.Codec("zstd", 1)
     for part in rows:
         if not len(part["core"]):
             continue
@@ -155,34 +154,14 @@ def _dealt(rows: Iterator[dict[str, np.ndarray]], buckets: int, earlier: bool) -
         part, first, group, repeated = _repeats(part, earlier)
         part["state"] = np.where(first, np.where(repeated, TWIN, ALONE), KNOWN).astype(np.uint8)
         part["name"] = np.where(first, part["name"], 0)
-        order = np.argsort(part["bucket"], kind="stable")
-        cut = np.searchsorted(part["bucket"][order], np.arange(buckets + 1))
-        planes = [part[k][order].astype(kind) for k, kind in PLANES]
-        full = np.flatnonzero(np.diff(cut))
-        payloads = []
-        for b in full:
-            raw = b"".join(p[cut[b] : cut[b + 1]].tobytes() for p in planes)
-            payloads.append(len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True))
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(payloads, pa.binary())], ["bucket", "payload"])
-
-
-def _opened(payloads: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    codec, parts = pa.Codec("zstd"), {k: [] for k, _ in PLANES}
-    width = sum(np.dtype(kind).itemsize for _, kind in PLANES)
-    for p in payloads.to_pylist():
-        raw = codec.decompress(p[8:], int.from_bytes(p[:8], "little"), asbytes=True)
-        n, at = len(raw) // width, 0
-        for k, kind in PLANES:
-            parts[k].append(np.frombuffer(raw, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-    return {k: np.concatenate(v) for k, v in parts.items()}
+        yield deal(part, part["bucket"], buckets, PLANES)
 
 
 def _decide(dealt: DataFrame, earlier: bool) -> DataFrame:
     """The stretches of each bucket whose windows all repeat, and the edges that need a look at each window."""
 
     def decide(table: pa.Table) -> pa.Table:
-        part = _opened(table.column("payload"))
+        part = opened(table.column("payload"), PLANES)
         known = part["state"] == KNOWN
         done = {k: v[known] for k, v in part.items()}
         part, first, group, repeated = _repeats({k: v[~known] for k, v in part.items()}, earlier)
@@ -198,10 +177,6 @@ def _decide(dealt: DataFrame, earlier: bool) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(decide, FOUND)
 
 
-def _buckets(documents: DataFrame) -> int:
-    return 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _gathered(found: DataFrame) -> DataFrame:
     """One row for each text with its stretches; a text has at most one for each of its windows."""
     return found.groupBy("id", "tag").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
@@ -219,7 +194,7 @@ def repeated_windows(texts: DataFrame, windows: Windows) -> DataFrame:
 
     texts: as from `keyed`. Two written tables in the shared folder hold what the steps found.
     """
-    buckets = _buckets(texts)
+    buckets = bucket_count(texts)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:

@@ -57,10 +57,10 @@ class Names:
         return mix((self.sums[end] - self.sums[begin]) * self.down[begin] + (end - begin).astype(np.uint64))
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(column: pa.Array, most_rows: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text or binary column into (first row, bytes, row offsets) of about CHUNK_BYTES; a null is empty.
 
-    A text is never cut: one longer than a chunk is a chunk of its own.
+    A text is never cut: one longer than a chunk is a chunk of its own. most_rows: limit on a chunk's rows.
     """
     column = column.cast(pa.large_binary())
     if column.null_count:
@@ -73,6 +73,7 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     row = 0
     while row < n:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
+        end = min(end, row + most_rows) if most_rows else end
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
