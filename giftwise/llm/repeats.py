@@ -4,7 +4,7 @@ A text is a sequence of units (words or bytes). Every window of `width` units
 takes as its anchor one position chosen from the window's own content, so equal
 windows have equal anchors at equal offsets, and neighbouring windows mostly
 share one. The windows that share an anchor form a stretch, which has two names:
-that of the anchor's few units (core) and that of all its units (name).
+that of the units around the anchor, which all its windows hold (core), and that of all its units (name).
 
 1. Stretches are dealt to buckets by core. Equal names mean that every window in
    them repeats. Each task first keeps one stretch of each name in its batch, so
@@ -43,8 +43,8 @@ class Windows:
     """Windows of `width` units; anchors lie from `lead` units after a window's start to `tail` before its end.
 
     parse: (bytes, row offsets) to (unit hashes, index of each row's first unit and one more).
-    anchors: from these to each position's priority as an anchor, lowest first, and the name of its core. Both depend
-    on the units from `lead` before the position to `tail` after it at most.
+    anchors: from these to each position's priority as an anchor, lowest first, which depends on the units from `lead`
+    before the position to `tail` after it at most. All windows of an anchor hold these units, its core.
     earlier: if true a window counts as repeated only where it also starts earlier, by id and position.
     """
 
@@ -52,7 +52,7 @@ class Windows:
     lead: int
     tail: int
     parse: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    anchors: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    anchors: Callable[[np.ndarray, np.ndarray], np.ndarray]
     earlier: bool
 
     def stretches(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -61,8 +61,7 @@ class Windows:
         empty = {k: np.zeros(0, np.int64) for k in ("row", "at", "n")} | {k: np.zeros(0, np.uint64) for k in ("core", "name")}
         if len(units) < self.width:
             return empty
-        priority, core = self.anchors(units, first)
-        ranked = (priority.astype(np.uint64) << np.uint64(32)) | np.arange(len(units), dtype=np.uint64)
+        ranked = (self.anchors(units, first).astype(np.uint64) << np.uint64(32)) | np.arange(len(units), dtype=np.uint64)
         choice = sliding_min(ranked, self.width - self.lead - self.tail + 1)
         windows = len(units) - self.width + 1
         anchor = (choice[self.lead : self.lead + windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -75,9 +74,10 @@ class Windows:
             return empty
         last = np.append(begin[1:], windows)
         last = np.minimum(last, first[row[begin] + 1] - self.width + 1)
+        names, core = Names(units), anchor[begin]
         return {
-            "row": row[begin], "at": begin - first[row[begin]], "n": last - begin, "core": core[anchor[begin]],
-            "name": Names(units).of(begin, last - 1 + self.width),
+            "row": row[begin], "at": begin - first[row[begin]], "n": last - begin,
+            "core": names.of(core - self.lead, core + self.tail), "name": names.of(begin, last - 1 + self.width),
         }
 
     def single(self, data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:

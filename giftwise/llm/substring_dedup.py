@@ -76,12 +76,11 @@ def word_windows(width: int) -> Windows:
         words = Words(data, offsets)
         return words.hashes(), words.first
 
-    def anchors(units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(units: np.ndarray, first: np.ndarray) -> np.ndarray:
         names, at = recompress(units, first, caps)
-        priority, core = np.full(len(units), 0xFFFFFFFF, np.uint32), np.zeros(len(units), np.uint64)
+        priority = np.full(len(units), 0xFFFFFFFF, np.uint32)
         priority[at] = (mix(names) >> np.uint64(33)).astype(np.uint32)
-        core[at] = names
-        return priority, core
+        return priority
 
     return Windows(width, lead, tail, parse, anchors, earlier=False)
 

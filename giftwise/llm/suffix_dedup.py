@@ -9,7 +9,7 @@ does, for suffixes compared up to `width` bytes:
 - The sample is a set of positions of which every `width`-byte string holds one, the
   same one wherever the string stands. Residues have that property for pairs of
   positions, but take over a tenth of all suffixes at this depth; choosing the lowest of
-  the string's short prefixes takes a fortieth.
+  the string's short prefixes takes a thirty-fifth.
 - A bucket holds the sampled suffixes that begin with the same short string. It is
   sorted on its own, so memory follows the bucket, and a name of the following bytes
   stands in for their rank.
@@ -33,15 +33,14 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary,
 
 
 def byte_windows(width: int) -> Windows:
-    prefix = max(1, width // 5)
+    prefix = max(1, width * 3 // 10)
 
     def parse(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return BYTE_NAMES[data], offsets
 
-    def anchors(units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(units: np.ndarray, first: np.ndarray) -> np.ndarray:
         begin = np.arange(len(units))
-        core = Names(units).of(begin, np.minimum(begin + prefix, len(units)))
-        return (core >> np.uint64(32)).astype(np.uint32), core
+        return (Names(units).of(begin, np.minimum(begin + prefix, len(units))) >> np.uint64(32)).astype(np.uint32)
 
     return Windows(width, 0, prefix, parse, anchors, earlier=True)
 
