@@ -14,6 +14,11 @@ def bucket_count(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _split(column: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: those that hardly differ then compress to nothing."""
+    return np.ascontiguousarray(column.view(np.uint8).reshape(len(column), -1).T).tobytes()
+
+
 def deal(part: dict[str, np.ndarray], bucket: np.ndarray, buckets: int, planes: Planes) -> pa.RecordBatch:
     """planes: names and numpy types of the columns to send."""
     codec, order = pa.Codec("zstd", 1), np.argsort(bucket, kind="stable")
@@ -21,7 +26,7 @@ def deal(part: dict[str, np.ndarray], bucket: np.ndarray, buckets: int, planes:
     columns = [part[k][order].astype(kind, copy=False) for k, kind in planes]
     full, payloads = np.flatnonzero(np.diff(cut)), []
     for b in full:
-        raw = b"".join(c[cut[b] : cut[b + 1]].tobytes() for c in columns)
+        raw = b"".join(_split(c[cut[b] : cut[b + 1]]) for c in columns)
         payloads.append(len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True))
     return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(payloads, pa.binary())], ["bucket", "payload"])
 
@@ -33,6 +38,8 @@ def opened(payloads: pa.ChunkedArray, planes: Planes) -> dict[str, np.ndarray]:
         raw = codec.decompress(p[8:], int.from_bytes(p[:8], "little"), asbytes=True)
         n, at = len(raw) // width, 0
         for k, kind in planes:
-            parts[k].append(np.frombuffer(raw, kind, n, at))
-            at += n * np.dtype(kind).itemsize
+            size = np.dtype(kind).itemsize
+            column = np.frombuffer(raw, np.uint8, n * size, at).reshape(size, n)
+            parts[k].append(np.ascontiguousarray(column.T).view(kind).reshape(n))
+            at += n * size
     return {k: np.concatenate(v) for k, v in parts.items()}

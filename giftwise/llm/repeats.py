@@ -106,6 +106,12 @@ def keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def with_short_tags(texts: DataFrame) -> DataFrame:
+    """The same rows with tag 0 throughout if no id is repeated, which spares all later steps its bits."""
+    repeated = texts.select("id").groupBy("id").count().filter("count > 1")
+    return texts.withColumn("tag", F.lit(0).cast("long")) if repeated.isEmpty() else texts
+
+
 def packed_texts(documents: DataFrame) -> DataFrame:
     """The same rows with each text compressed, which halves what a join by id has to move."""
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from giftwise.llm.repeats import NO_ID, Windows, _lists, covered, keyed, repeated_windows, unpacked, with_repeats
+from giftwise.llm.repeats import NO_ID, Windows, _lists, covered, keyed, repeated_windows, unpacked, with_repeats, with_short_tags
 from giftwise.llm.text import Words, chunks, mix
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -92,7 +92,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, id_column: s
     the given texts, the same text included; all copies go, the first one too. A null text has no words. A row that
     repeats another one's id and text is the same text and gets the same result; other columns are ignored.
     """
-    texts = keyed(documents, id_column, text_column)
+    texts = with_short_tags(keyed(documents, id_column, text_column))
     windows = word_windows(width)
     repeats = repeated_windows(texts, windows)
 

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from giftwise.llm.repeats import NO_ID, Windows, _lists, covered, keyed, repeated_windows, unpacked, with_repeats
+from giftwise.llm.repeats import NO_ID, Windows, _lists, covered, keyed, repeated_windows, unpacked, with_repeats, with_short_tags
 from giftwise.llm.text import BYTE_NAMES, Names, chunks
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
@@ -53,7 +53,7 @@ def remove_earlier_strings(documents: DataFrame, width: int = 100, id_column: st
     smaller than all others; texts that share an id are ordered by a hash of the text. A row that repeats another one's id
     and text is the same text and gets the same result; other columns are ignored.
     """
-    texts = keyed(documents, id_column, text_column)
+    texts = with_short_tags(keyed(documents, id_column, text_column))
     repeats = repeated_windows(texts, byte_windows(width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
