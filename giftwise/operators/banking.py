@@ -7,18 +7,16 @@ payer name out of the description, flag transactions that are not income,
 map the purpose account to a fund, score contacts by name and route every
 transaction to automatic creation or manual review.
 
-Regular expressions are Java patterns evaluated by Spark; the matcher uses
-built-in `levenshtein` and `soundex`, so nothing leaves the JVM.
+Regular expressions are Java patterns evaluated by Spark.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftwise.functions.text import ci, digits_value
+from giftwise.operators.matching import AUTOMATIC_SCORE, best_by_name, name_candidates
 
 DEFAULT_PAYMENT_INSTRUMENT = 5
 OUTGOING = "GeldUitgegeven"
@@ -192,169 +190,61 @@ def first_imports(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matching
 
 
-@dataclass(frozen=True)
-class MatchProfile:
-    """Candidate filter: drop scores under hard_cap; if at least soft_minimum remain, drop those under soft_cap."""
-
-    name: str
-    soft_cap: float
-    soft_minimum: int
-    hard_cap: float
-
-
-AUTOMATIC = MatchProfile("automatic", soft_cap=1.0, soft_minimum=4, hard_cap=0.85)
-MANUAL = MatchProfile("manual", soft_cap=0.8, soft_minimum=10, hard_cap=0.4)
 CREATE_THRESHOLD = 0.7
 MANUAL_SUGGESTION_FACTOR = 0.5
 IGNORE_SUGGESTION_FACTOR = 0.1
 DEFAULT_FINANCIAL_TYPE = 1
 
 
-def _first_word(c: Column) -> Column:
-    return F.split_part(c, F.lit(" "), F.lit(1))
-
-
-def _rest(c: Column) -> Column:
-    return F.trim(F.regexp_replace(c, r"\A\S*\s*", ""))
-
-
-def _block_keys(initial: Column, surname: Column) -> Column:
-    """Two blocking keys: initial with the soundex code, and initial with the first four letters."""
-    s = F.lower(surname)
-    return F.array(
-        F.concat(initial, F.lit("|s|"), F.soundex(s)),
-        F.concat(initial, F.lit("|p|"), F.substring(s, 1, 4)),
-    )
-
-
-def name_forms(contacts: DataFrame) -> DataFrame:
-    """Distinct name forms of the contacts per blocking key, with how many contacts carry each.
-
-    `contacts` has contact_id, voornaam, na2 and na1. Matching compares the
-    payer name with the initial form ("j krookamp") or the full form ("joris
-    krookamp"); contacts sharing a form are indistinguishable by name and are
-    counted, not paired one by one.
-    """
-    first = F.when(F.col("voornaam") != "", F.col("voornaam"))
-    initial = F.lower(F.substring(F.coalesce(first, F.col("na2")), 1, 1))
-    surname = F.lower(F.col("na1"))
-    base = contacts.filter(F.col("na1").isNotNull() & (F.col("na1") != "") & (initial != "")).select(
-        "contact_id",
-        initial.alias("_initial"),
-        F.concat_ws(" ", initial, surname).alias("initial_form"),
-        F.concat_ws(" ", F.lower(first), surname).alias("full_form"),
-        F.explode(F.array_distinct(_block_keys(initial, F.col("na1")))).alias("block"),
-    )
-    return base.groupBy("block", "initial_form", "full_form").agg(
-        F.count(F.lit(1)).alias("n_contacts"), F.min("contact_id").alias("contact_id")
-    )
-
-
-def _similarity(a: Column, b: Column) -> Column:
-    longer = F.greatest(F.length(a), F.length(b))
-    return F.when(longer > 0, 1 - F.levenshtein(a, b) / longer)
+def _payer_names(tx: DataFrame) -> DataFrame:
+    return tx.select("party_name").filter(F.col("party_name") != "").distinct()
 
 
 def match_contacts(tx: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Scored candidates per transaction under both profiles.
-
-    Sources of candidates: the contact named by the payment reference (score
-    1.0 when it exists), and contacts whose name form shares a blocking key
-    with the payer name, scored 1 - levenshtein / longer length. Output: one
-    row per (transaction, candidate form, profile) that survives the
-    profile's caps, with `n_contacts` > 1 marking forms shared by several
-    contacts.
+    """Every candidate contact of each transaction: its score, source and profile.
+
+    A payment reference to a known contact scores 1.0. Each different payer name is compared with the contacts once (see
+    `giftwise.operators.matching`). profile: `automatic` from 0.85 on, else `manual`; preferred: from 1.0 or 0.8 on.
     """
-    named = tx.filter(F.col("party_name").isNotNull() & (F.col("party_name") != "")).select(*TX_KEY, "party_name")
-    # The score depends on the payer name alone, so each distinct name is scored once and
-    # the scores are joined back: a name carried by many transactions costs one comparison.
-    payer = named.select("party_name").distinct().select(
-        "party_name",
-        F.lower(F.col("party_name")).alias("_payer"),
-        F.lower(F.substring(_first_word(F.col("party_name")), 1, 1)).alias("_initial"),
-        (F.length(_first_word(F.col("party_name"))) == 1).alias("_by_initial"),
-        _first_word(_rest(F.col("party_name"))).alias("_surname"),
-    )
-    keyed = payer.select("*", F.explode(F.array_distinct(_block_keys(F.col("_initial"), F.col("_surname")))).alias("block"))
-    forms = name_forms(contacts)
-    pairs = keyed.join(forms, "block", "inner").dropDuplicates(["party_name", "initial_form", "full_form"])
-    scored = pairs.select(
-        "party_name", "contact_id", "n_contacts",
-        _similarity(F.col("_payer"), F.when(F.col("_by_initial"), F.col("initial_form")).otherwise(F.col("full_form"))).alias("score"),
-    ).filter(F.col("score") >= min(AUTOMATIC.hard_cap, MANUAL.hard_cap))
-    by_name = named.join(scored, "party_name").select(*TX_KEY, "contact_id", "n_contacts", "score", F.lit("name").alias("source"))
+    by_name = tx.select(*TX_KEY, "party_name").join(name_candidates(_payer_names(tx), contacts), "party_name")
     known = contacts.select("contact_id").distinct()
-    by_reference = tx.filter(F.col("contact_id").isNotNull()).select(*TX_KEY, "contact_id").join(
-        known, "contact_id", "left_semi"
-    ).select(*TX_KEY, "contact_id", F.lit(1).cast("bigint").alias("n_contacts"), F.lit(1.0).alias("score"), F.lit("reference").alias("source"))
-    candidates = by_name.unionByName(by_reference)
-    # One candidate per contact: the best score, a payment reference first on equal
-    # scores; its form count and source come with it.
-    top = F.max(F.struct("score", (F.col("source") == "reference").alias("_ref"), F.negative("n_contacts").alias("_neg_n")))
-    best = candidates.groupBy(*TX_KEY, "contact_id").agg(top.alias("_b")).select(
-        *TX_KEY, "contact_id",
-        F.col("_b.score").alias("score"),
-        (-F.col("_b._neg_n")).alias("n_contacts"),
-        F.when(F.col("_b._ref"), F.lit("reference")).otherwise(F.lit("name")).alias("source"),
-    )
-    # One window over the transaction counts the candidates above each profile's hard
-    # cap; each candidate then yields a row per profile it survives.
-    w = Window.partitionBy(*TX_KEY)
-    profiles = (AUTOMATIC, MANUAL)
-    counted = best.filter(F.col("score") >= min(p.hard_cap for p in profiles)).withColumns(
-        {f"_n_{p.name}": F.sum(F.when(F.col("score") >= p.hard_cap, 1).otherwise(0)).over(w) for p in profiles}
+    by_reference = tx.select(*TX_KEY, "contact_id").join(known, "contact_id", "left_semi")
+    found = by_name.select(*TX_KEY, "contact_id", "score", F.lit("name").alias("source")).unionByName(
+        by_reference.select(*TX_KEY, "contact_id", F.lit(1.0).alias("score"), F.lit("reference").alias("source"))
     )
-    kept_by = [
-        F.when(
-            (F.col("score") >= p.hard_cap) & ((F.col(f"_n_{p.name}") < p.soft_minimum) | (F.col("score") >= p.soft_cap)),
-            F.lit(p.name),
-        )
-        for p in profiles
-    ]
-    return (
-        counted.select(*best.columns, F.explode(F.array(*kept_by)).alias("profile"))
-        .filter(F.col("profile").isNotNull())
+    best = found.groupBy(*TX_KEY, "contact_id").agg(F.max(F.struct("score", "source")).alias("best")).select(*TX_KEY, "contact_id", "best.*")
+    automatic = F.col("score") >= AUTOMATIC_SCORE
+    return best.withColumn("profile", F.when(automatic, "automatic").otherwise("manual")).withColumn(
+        "preferred", F.col("score") >= F.when(automatic, 1.0).otherwise(0.8)
     )
 
 
-def _route_all(tx: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def _route_all(tx: DataFrame, contacts: DataFrame, threshold: float) -> DataFrame:
     """Every column of `tx` plus the route and its match or suggestions.
 
-    The candidates are read once: a window gives the top automatic score of
-    each transaction and one grouped aggregation on the same partitioning
-    gives the best automatic candidate, its ties and the best manual
-    candidate.
+    A payment reference to a known contact decides, whoever the payer is. Otherwise the payer's name does, if one contact alone
+    matches it best. Transactions are joined with one row for each payer name, not with its candidates.
     """
-    w = Window.partitionBy(*TX_KEY)
-    is_auto = F.col("profile") == AUTOMATIC.name
-    is_manual = F.col("profile") == MANUAL.name
-    top = candidates.withColumn("_top", F.max(F.when(is_auto, F.col("score"))).over(w))
-    summary = top.groupBy(*TX_KEY).agg(
-        F.max(F.when(is_auto, F.col("score"))).alias("_auto_score"),
-        F.max(F.when(is_auto, F.struct("score", F.negative("contact_id").alias("_neg"), "n_contacts"))).alias("_auto_best"),
-        F.sum(F.when(is_auto & (F.col("score") == F.col("_top")), 1).otherwise(0)).alias("_auto_ties"),
-        F.max(F.when(is_manual, F.struct("score", F.negative("contact_id").alias("_neg")))).alias("_manual_best"),
-    )
-    joined = join_on_transaction(tx, summary, "left")
-    clear = (
-        F.col("_auto_score").isNotNull()
-        & (F.col("_auto_score") >= threshold)
-        & (F.col("_auto_ties") == 1)
-        & (F.col("_auto_best.n_contacts") == 1)
-        & F.col("financial_type_id").isNotNull()
-    )
+    names = best_by_name(name_candidates(_payer_names(tx), contacts))
+    known = contacts.select(F.col("contact_id").alias("_known")).distinct()
+    joined = tx.join(names, "party_name", "left").join(known, F.col("contact_id") == F.col("_known"), "left")
+    referred = F.col("_known").isNotNull()
+    by_name = (F.col("name_score") >= max(threshold, AUTOMATIC_SCORE)) & (F.col("name_ties") == 1)
+    clear = F.col("financial_type_id").isNotNull() & (referred | F.coalesce(by_name, F.lit(False)))
+    contact = F.coalesce("_known", "name_contact_id")
+    score = F.when(referred, 1.0).otherwise(F.col("name_score"))
     route = F.when(F.col("ignored"), F.lit("ignore")).when(clear, F.lit("create")).otherwise(F.lit("manual"))
-    return joined.select(
+    routed = joined.withColumns({"route": route, "_contact": contact, "_score": score})
+    create, manual = F.col("route") == "create", F.col("route") == "manual"
+    return routed.select(
         *tx.columns,
-        route.alias("route"),
-        F.when(route == "create", -F.col("_auto_best._neg")).alias("matched_contact_id"),
-        F.when(route == "create", F.col("_auto_score")).alias("match_score"),
-        F.when(route == "manual", -F.col("_manual_best._neg")).alias("suggested_contact_id"),
-        F.when(route == "manual", F.col("_manual_best.score") * MANUAL_SUGGESTION_FACTOR).alias("suggestion_score"),
-        F.when(route == "manual", F.coalesce(F.col("financial_type_id"), F.lit(DEFAULT_FINANCIAL_TYPE).cast("bigint"))).alias(
-            "suggested_financial_type_id"
-        ),
-        F.when(route == "manual", F.lit(IGNORE_SUGGESTION_FACTOR)).alias("ignore_suggestion_score"),
+        "route",
+        F.when(create, F.col("_contact")).alias("matched_contact_id"),
+        F.when(create, F.col("_score")).alias("match_score"),
+        F.when(manual, F.col("_contact")).alias("suggested_contact_id"),
+        F.when(manual, F.col("_score") * MANUAL_SUGGESTION_FACTOR).alias("suggestion_score"),
+        F.when(manual, F.coalesce(F.col("financial_type_id"), F.lit(DEFAULT_FINANCIAL_TYPE).cast("bigint"))).alias("suggested_financial_type_id"),
+        F.when(manual, F.lit(IGNORE_SUGGESTION_FACTOR)).alias("ignore_suggestion_score"),
     )
 
 
@@ -365,14 +255,14 @@ ROUTE_COLUMNS = [
 ROUTED_TX_COLUMNS = ["amount", "booking_date", "party_iban", "financial_type_id", "payment_instrument_id", "reason"]
 
 
-def route_transactions(tx: DataFrame, candidates: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
-    """One route per transaction: ignore, create (one clear automatic candidate) or manual.
+def route_transactions(tx: DataFrame, contacts: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
+    """One route per transaction: ignore, create (a payment reference, or one clear match by name) or manual.
 
-    Manual transactions carry a contact suggestion (the best manual
+    Manual transactions carry a contact suggestion (the best
     candidate, factor 0.5, default financial type) and an ignore suggestion
     (factor 0.1).
     """
-    return _route_all(tx, candidates, threshold).select(*TX_KEY, *ROUTE_COLUMNS, *ROUTED_TX_COLUMNS)
+    return _route_all(tx, contacts, threshold).select(*TX_KEY, *ROUTE_COLUMNS, *ROUTED_TX_COLUMNS)
 
 
 def account_ids(bank_references: DataFrame) -> DataFrame:
@@ -380,13 +270,13 @@ def account_ids(bank_references: DataFrame) -> DataFrame:
     return bank_references.groupBy(F.col("reference").alias("_account_iban")).agg(F.min("ba_id").alias("bank_account_id"))
 
 
-def reconcile(tx: DataFrame, candidates: DataFrame, bank_references: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
+def reconcile(tx: DataFrame, contacts: DataFrame, bank_references: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
     """Every transaction with its route and, when created, the linked bank account and name.
 
     The account lookup joins only created transactions (the key is NULL for
     the others), so the routes are computed once.
     """
-    routed = _route_all(tx, candidates, threshold)
+    routed = _route_all(tx, contacts, threshold)
     key = F.when(F.col("route") == "create", F.col("party_iban"))
     linked = routed.join(account_ids(bank_references), key == F.col("_account_iban"), "left")
     return linked.withColumn("name_id", F.floor(F.col("bank_account_id") / 10).cast("bigint")).drop("_account_iban")

@@ -95,9 +95,7 @@ def match_contacts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def route_transactions(spark: SparkSession, source: str) -> DataFrame:
-    tx = _analysed(spark, source)
-    candidates = bk.match_contacts(tx, _match_contacts_input(spark, source))
-    return bk.route_transactions(tx, candidates)
+    return bk.route_transactions(_analysed(spark, source), _match_contacts_input(spark, source))
 
 
 def bank_references(relations: DataFrame, relation_keys: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def reconcile_bank_transactions(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_records(records: DataFrame, relations: DataFrame, relation_keys: DataFrame, value_maps: DataFrame) -> DataFrame:
     """Reconcile the given statement records against the migrated contacts and their bank accounts."""
     tx = analyse_records(records, value_maps)
-    out = bk.reconcile(tx, bk.match_contacts(tx, matching_contacts(relations)), bank_references(relations, relation_keys))
+    out = bk.reconcile(tx, matching_contacts(relations), bank_references(relations, relation_keys))
     return out.select(
         *KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label",
         *bk.ROUTE_COLUMNS, *bk.ROUTED_TX_COLUMNS, "bank_account_id", "name_id",
