@@ -265,6 +265,13 @@ def route_transactions(tx: DataFrame, contacts: DataFrame, threshold: float = CR
     return _route_all(tx, contacts, threshold).select(*TX_KEY, *ROUTE_COLUMNS, *ROUTED_TX_COLUMNS)
 
 
+def reconciled_by(tx: DataFrame, contacts: DataFrame, threshold: float = CREATE_THRESHOLD) -> DataFrame:
+    """Every column of `tx`, the route with its contact, and `basis`: what decided, `ignore`, `reference` or `name`."""
+    by_reference = (F.col("match_score") == 1.0) & (F.col("matched_contact_id") == F.col("contact_id"))
+    basis = F.when(F.col("route") == "ignore", "ignore").when(by_reference, "reference").otherwise("name")
+    return _route_all(tx, contacts, threshold).withColumn("basis", basis)
+
+
 def account_ids(bank_references: DataFrame) -> DataFrame:
     """The bank account holding each IBAN: the lowest account id when several do."""
     return bank_references.groupBy(F.col("reference").alias("_account_iban")).agg(F.min("ba_id").alias("bank_account_id"))

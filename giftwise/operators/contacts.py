@@ -188,6 +188,12 @@ def role_suffix() -> Column:
     )
 
 
+def with_role(surname: Column) -> Column:
+    """The surname with the role that the flags in `cod` give the contact."""
+    suffix = role_suffix()
+    return F.when(suffix.isNull(), surname).otherwise(F.concat(surname, suffix))
+
+
 def cleanse_names(selected: DataFrame) -> DataFrame:
     """Initials repair, title rewrite, type, organisation name and role suffix, in that order.
 
@@ -196,13 +202,12 @@ def cleanse_names(selected: DataFrame) -> DataFrame:
     repaired = repair_initials(selected)
     org = is_organisation()
     base = F.when(org, org_name()).otherwise(F.col("na1"))
-    suffix = role_suffix()
     return repaired.withColumns(
         {
             "title": normalized_title("tit"),
             "contact_type": contact_type(),
             "org_name": F.when(org, org_name()),
-            "surname": F.when(suffix.isNull(), base).otherwise(F.concat(base, suffix)),
+            "surname": with_role(base),
         }
     )
 

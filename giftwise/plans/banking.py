@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftwise.operators import banking as bk
 from giftwise.operators import channels as ch
 from giftwise.operators import contacts as co
+from giftwise.session import stored
 from giftwise.sources.tables import Tables
 
 KEY = bk.TX_KEY
@@ -129,3 +130,50 @@ def reconcile_records(records: DataFrame, relations: DataFrame, relation_keys: D
         *KEY, "description", "party_bic", "party_name", F.col("contact_id").alias("reference_contact_id"), "purpose_label",
         *bk.ROUTE_COLUMNS, *bk.ROUTED_TX_COLUMNS, "bank_account_id", "name_id",
     )
+
+
+def _first_deliveries(t: Tables) -> DataFrame:
+    """The analysed transactions of every statement's first import, with the delivery that brought it."""
+    deliveries = {1: t.bank_mutations, 2: t.next_mutations}
+    records = [df.select(F.lit(n).alias("delivery"), *df.columns) for n, df in deliveries.items()]
+    first = records[0].unionByName(records[1]).groupBy(*bk.STATEMENT_FIELDS).agg(F.min(F.struct("delivery", "mutation_id")).alias("first"))
+    kept = first.select("first.*")
+    parts = []
+    for n, df in deliveries.items():
+        own = df.join(kept.filter(F.col("delivery") == n), "mutation_id", "left_semi")
+        parts.append(analyse_records(own, t.value_maps).withColumn("delivery", F.lit(n)))
+    return parts[0].unionByName(parts[1])
+
+
+def _reconciled(t: Tables) -> DataFrame:
+    contacts = matching_contacts(t.relations)
+    routed = bk.reconciled_by(_first_deliveries(t), contacts)
+    return routed.withColumn("route", F.when(F.col("route") == "manual", "review").otherwise(F.col("route")))
+
+
+def reconcile_first_imports(spark: SparkSession, source: str) -> DataFrame:
+    """Reconcile each bank statement once, however often two deliveries brought it.
+
+    A line is ignored, credited to the contact that its payment reference names, or decided by the payer's name. Contributions
+    and the queue for manual review are written as tables in the shared folder; a line for review carries the suggested contact.
+    """
+    lines = stored(
+        _reconciled(Tables(spark, source)).select(
+            "delivery", *KEY, "amount", "booking_date", "financial_type_id", "basis", "route",
+            F.coalesce("matched_contact_id", "suggested_contact_id").alias("contact_id"),
+        ),
+        "reconciled-lines",
+    )
+    stored(lines.filter("route = 'create'").drop("basis", "route"), "contributions")
+    stored(lines.filter("route = 'review'").drop("basis", "route"), "review-queue")
+    return lines
+
+
+def bank_match_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Share of bank lines ignored, credited and left for review, per month and fund, to tune the matching thresholds."""
+    share = lambda route: F.avg((F.col("route") == route).cast("double"))
+    return _reconciled(Tables(spark, source)).groupBy(
+        F.trunc("booking_date", "month").alias("month"), "purpose_label"
+    ).agg(
+        F.count(F.lit(1)).alias("n_lines"), share("ignore").alias("ignored_share"), share("create").alias("created_share"), share("review").alias("review_share")
+    )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from giftwise.plans import history as history_jobs
 from giftwise.plans.history import HistoryStages
 from giftwise.session import state_root
 from giftwise.sources import export
-from giftwise.sources.tables import write_table
+from giftwise.sources.tables import write_snapshot, write_table
 
 ORGANIZATION = hi.ORGANIZATION
 INDIVIDUAL = hi.INDIVIDUAL
@@ -65,7 +66,7 @@ def prepare_contacts_from(s: HistoryStages) -> DataFrame:
 
     Order of the cleansing rules: households are linked on the raw rows; the
     not-a-head marker is then cleared; extra contacts are derived from the
-    uncleansed parents; initials are repaired before titles, types,
+    uncleansed parents and stay individuals; initials are repaired before titles, types,
     organisation names and role suffixes; seeds are added last and not
     cleansed.
     """
@@ -105,8 +106,8 @@ def prepare_contacts_from(s: HistoryStages) -> DataFrame:
         s.surrogates.join(parents, "parent_id", "inner")
         .select(
             "contact_id", F.col("contact_id").alias("external_id"), F.lit(co.ORIGIN_EXTRA).alias("origin"),
-            F.lit(False).alias("is_seed"), F.lit(INDIVIDUAL).alias("contact_type"), "title",
-            first.alias("first_name"), initials.alias("initials"), "prefix", "surname",
+            F.lit(False).alias("is_seed"), F.lit(INDIVIDUAL).alias("contact_type"), co.normalized_title("title").alias("title"),
+            first.alias("first_name"), initials.alias("initials"), "prefix", co.with_role(F.col("surname")).alias("surname"),
             "address_line", "street", "house_number", "postcode", "city", "country", F.col("cod").alias("flags"),
             "editor_id", "created_date", "modified_date", F.col("parent_id").alias("address_owner"),
             F.lit(0).alias("head_count"),
@@ -145,13 +146,13 @@ def history_snapshots(s: HistoryStages) -> dict[str, DataFrame]:
 
 
 def load_contact_history(spark: SparkSession, source: str) -> DataFrame:
-    """Row count of each next CRM snapshot (contacts, log, notes, bank accounts, references, phones)."""
-    snapshots = history_snapshots(HistoryStages(spark, source))
-    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows") for name, df in snapshots.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Write the next CRM snapshots (contacts, log, notes, bank accounts, references, phones): table, path and rows of each."""
+    folder = os.path.join(state_root(spark), f"history-{uuid.uuid4().hex}")
+    rows = []
+    for name, df in history_snapshots(HistoryStages(spark, source)).items():
+        path = write_snapshot(df, folder, name)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table string, path string, n_rows bigint")
 
 
 SHARED_STAGES = ["selected", "latest", "channels", "banks", "households", "surrogates", "note_bodies"]

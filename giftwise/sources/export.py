@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from giftwise.functions.ids import dense_numbering
@@ -34,6 +35,7 @@ def write_csv_chunks(chunked: DataFrame, target: str) -> None:
     """One CSV file per chunk under `target/chunk=<k>/`, header first.
 
     Empty text is written as `""` and NULL as nothing, so the two stay apart.
+    A quote inside a text is doubled, as CSV readers expect.
     `target` must not exist yet: each export run writes a new folder.
     """
     (
@@ -42,6 +44,7 @@ def write_csv_chunks(chunked: DataFrame, target: str) -> None:
         .partitionBy("chunk")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
@@ -83,11 +86,11 @@ def export_run(df: DataFrame, root: str, run_id: str | None = None, rows: int =
     return folder
 
 
-def latest_export(root: str) -> str | None:
-    """The newest run folder under `root` that has a manifest."""
-    if not os.path.isdir(root):
+def latest_export(spark: SparkSession, root: str) -> str | None:
+    """The newest run folder under `root` that has a complete manifest, on any file system that Spark reads."""
+    try:
+        files = spark.read.json(f"{root}/*/manifest", schema="row_count bigint").select(F.input_file_name().alias("file"))
+    except AnalysisException:  # no run yet
         return None
-    runs = sorted(
-        r for r in os.listdir(root) if os.path.isdir(os.path.join(root, r, "manifest"))
-    )
-    return os.path.join(root, runs[-1]) if runs else None
+    run = files.select(F.max(F.element_at(F.split("file", "/"), -3)).alias("run")).first()["run"]
+    return f"{root}/{run}" if run else None

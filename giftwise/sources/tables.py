@@ -49,6 +49,10 @@ SCHEMAS: dict[str, str] = {
         "mutation_id bigint, Soort string, Datum string, Omschrijving string, "
         f"MutatieRegels {MUTATION_LINES}"
     ),
+    "next_mutations": (
+        "mutation_id bigint, Soort string, Datum string, Omschrijving string, "
+        f"MutatieRegels {MUTATION_LINES}"
+    ),
     "crm_contacts": "id bigint, contact_type string, created_date date, modified_date date",
     "crm_log": (
         "entity_table string, entity_id bigint, data string, modified_id bigint, "
@@ -58,11 +62,8 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(source: str, name: str) -> str:
-    """Location of a table under a source folder: `<name>.parquet` file or folder, else `<name>`."""
-    candidate = os.path.join(source, f"{name}.parquet")
-    if "://" in source or os.path.exists(candidate):
-        return candidate
-    return os.path.join(source, name)
+    """Location of a table under a source folder: the file or folder `<name>.parquet`."""
+    return os.path.join(source, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -54,10 +54,10 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(source, name)
-    if os.path.isdir(path) or "://" in path:
+    if not os.path.isfile(path):
         # New files may arrive in subfolders, one per delivery.
         return reader.option("recursiveFileLookup", "true").parquet(path)
-    # A table stored as one file: stream the folder, restricted to that file name.
+    # A local table stored as one file: stream the folder, restricted to that file name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
@@ -100,6 +100,7 @@ def start_contribution_export(
         .writeStream.format("csv")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
@@ -117,6 +118,7 @@ def read_contribution_export(spark: SparkSession, target: str) -> DataFrame:
         spark.read.schema(STREAM_EXPORT_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
+        .option("escape", '"')
         .option("nullValue", CSV_NULL_ON_READ)
         .csv(target)
     )

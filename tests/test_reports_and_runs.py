@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftwise.operators import banking as bk
-from giftwise.operators import giving
+from giftwise.operators import contacts, giving
 from giftwise.plans import banking as banking_jobs
 from giftwise.plans import ledger as ledger_jobs
 from giftwise.plans import migration
@@ -78,7 +78,8 @@ def test_export_round_trip(spark, tmp_path):
     source = data_dir("odd")
     df = ledger_jobs.export_contributions(spark, source)
     folder = export.export_run(df, str(tmp_path / "exports"), run_id="run1", rows=1000)
-    assert export.latest_export(str(tmp_path / "exports")) == folder
+    assert export.latest_export(spark, str(tmp_path / "none")) is None
+    assert export.latest_export(spark, str(tmp_path / "exports")) == folder
     # Read with Python's csv module, which keeps an empty text ("") apart from NULL (nothing).
     rows, sizes = [], []
     for chunk_dir in sorted(glob.glob(os.path.join(folder, "data", "chunk=*")), key=lambda p: int(p.rsplit("=", 1)[1])):
@@ -123,3 +124,31 @@ def test_prepared_contacts_have_one_row_per_id(spark):
     prepared = migration.prepare_contacts(spark, data_dir("odd"))
     assert prepared.count() == prepared.select("contact_id").distinct().count()
     assert prepared.filter(F.col("contact_id").isNull()).count() == 0
+
+
+def test_csv_keeps_any_text(spark, tmp_path):
+    texts = ['say "yes"', 'a "b", c', "back\\slash", 'ends with \\"', "two\nlines", "", None, " padded ", '"']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, note string")
+    export.write_csv_chunks(df.withColumn("chunk", F.lit(0)), str(tmp_path / "out"))
+    (path,) = glob.glob(str(tmp_path / "out" / "chunk=0" / "*.csv"))
+    with open(path, encoding="utf-8", newline="") as f:
+        rows = list(csv.reader(f, quoting=csv.QUOTE_NOTNULL))
+    assert {int(n): t for n, t in rows[1:]} == dict(enumerate(texts))
+
+
+def test_each_statement_is_reconciled_once(spark):
+    source = data_dir("odd")
+    lines = banking_jobs.reconcile_first_imports(spark, source)
+    assert lines.select("delivery", "mutation_id", "line_no").distinct().count() == lines.count() > 0
+    assert lines.filter("route = 'create' and contact_id is null or route = 'ignore' and contact_id is not null").isEmpty()
+    assert {tuple(r) for r in lines.select("basis", "route").distinct().collect()} <= {("ignore", "ignore"), ("reference", "create"), ("name", "create"), ("name", "review")}
+    quality = banking_jobs.bank_match_quality(spark, source).collect()
+    assert sum(r.n_lines for r in quality) == lines.count()
+    assert all(abs(r.ignored_share + r.created_share + r.review_share - 1) < 1e-9 for r in quality)
+
+
+def test_extra_contacts_are_cleansed(spark):
+    prepared = migration.prepare_contacts(spark, data_dir("sf0.01"))
+    extra = prepared.filter(F.col("origin") == contacts.ORIGIN_EXTRA)
+    flagged = extra.filter(F.lower("flags").contains("kdi"))
+    assert flagged.filter(~F.col("surname").endswith(contacts.DEACONRY_SUFFIX)).isEmpty()

@@ -28,7 +28,7 @@ def test_bank_import_matches_batch(spark, scratch):
 def test_contribution_export_restart_keeps_every_row_once(spark, scratch):
     source = data_dir("sf0.01")
     journal = read_table(spark, source, "journal_lines")
-    arrivals = os.path.join(scratch, "arrivals", "journal_lines")
+    arrivals = os.path.join(scratch, "arrivals", "journal_lines.parquet")
     # First arrival: half of the lines in three files; the job runs and stops.
     first, second = journal.randomSplit([0.5, 0.5], seed=7)
     first.repartition(3).write.parquet(os.path.join(arrivals, "a"))
@@ -56,7 +56,7 @@ def test_contribution_export_restart_keeps_every_row_once(spark, scratch):
 def test_fund_month_totals_survive_restart(spark, scratch):
     source = data_dir("sf0.01")
     journal = read_table(spark, source, "journal_lines")
-    arrivals = os.path.join(scratch, "arrivals", "journal_lines")
+    arrivals = os.path.join(scratch, "arrivals", "journal_lines.parquet")
     # Late lines: the newest bookings arrive first, old ones afterwards.
     cut = journal.agg(F.expr("percentile_approx(boekdatum, 0.5)")).first()[0]
     journal.filter(F.col("boekdatum") >= cut).repartition(2).write.parquet(os.path.join(arrivals, "a"))
