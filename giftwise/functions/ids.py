@@ -1,17 +1,16 @@
 """Dense, gap-free numbering of a DataFrame without a single-task window.
 
 A global `row_number()` needs every row in one task. Instead the rows are
-range-partitioned and sorted on the order key (a distributed sort that also
-splits a hot key across partitions), numbered inside each partition, and
-shifted by the running total of the preceding partitions' row counts. That
-table of offsets has one row per partition, so broadcasting it is bounded by
-the partition count, not by the data.
-
-The range bounds come from a sample of the input, and a second evaluation of
-the same plan (another branch of the query, or a retried stage after a lost
-executor) may sample different bounds. The sorted partitions are therefore
-written once, with their place, as a table in the shared folder, and both the
-counts and the numbering read that table.
+numbered inside each partition and shifted by the running total of the
+preceding partitions' row counts. That table of offsets has one row per
+partition, so broadcasting it is bounded by the partition count, not by the
+data. Where the numbers must follow an order, the rows are range-partitioned
+and sorted on it first (a distributed sort); otherwise they stay where they are.
+
+A second evaluation of the same plan (another branch of the query, or a
+retried stage after a lost executor) may put rows elsewhere. The rows are
+therefore written once, with their place, as a table in the shared folder, and
+both the counts and the numbering read that table.
 """
 
 from __future__ import annotations
@@ -22,8 +21,10 @@ from pyspark.sql import functions as F
 from giftwise.session import stored
 
 
-def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", start: int | Column = 0) -> DataFrame:
-    """Add `name` = start + 1, start + 2, ... following `order` (ascending, NULL first).
+def dense_numbering(
+    df: DataFrame, order: list[Column | str] | None = None, name: str = "n", start: int | Column = 0
+) -> DataFrame:
+    """Add `name` = start + 1, start + 2, ... following `order` (ascending, NULL first), or in any order without one.
 
     Rows equal in every order column may take their numbers in either order;
     all other rows are numbered deterministically, whatever the input
@@ -31,25 +32,18 @@ def dense_numbering(df: DataFrame, order: list[Column | str], name: str = "n", s
     """
     local = "_gw_local"
     part = "_gw_part"
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing or
-    # splitting these partitions, so every reader sees the same layout.
-    sorted_rows = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(part, F.spark_partition_id())
-        # monotonically_increasing_id is (partition << 33) + position within the partition,
-        # read in the sorted order of that partition.
-        .withColumn(local, F.monotonically_increasing_id() - F.shiftleft(F.col(part).cast("bigint"), 33))
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    # monotonically_increasing_id is (partition << 33) + position within the partition.
+    placed = placed.withColumn(part, F.spark_partition_id()).withColumn(
+        local, F.monotonically_increasing_id() - F.shiftleft(F.col(part).cast("bigint"), 33)
     )
-    sorted_rows = stored(sorted_rows, "numbering")
-    counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("_gw_rows"))
+    placed = stored(placed, "numbering")
+    counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_gw_rows"))
     offsets = counts.select(
         part,
         (F.sum("_gw_rows").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("_gw_offset"),
     )
-    numbered = sorted_rows.join(F.broadcast(offsets), part, "inner")
+    numbered = placed.join(F.broadcast(offsets), part, "inner")
     start_col = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(
         name, (start_col + F.coalesce(F.col("_gw_offset"), F.lit(0)) + F.col(local) + 1).cast("bigint")

@@ -212,19 +212,22 @@ def cleanse_names(selected: DataFrame) -> DataFrame:
     )
 
 
+def mail_address() -> dict[str, Column]:
+    """The parts of the address, blank for contacts flagged not to receive mail there."""
+    suppress = is_true(ci_contains("cod", SUPPRESS_ADDRESS_FLAG))
+    parts = {
+        "address_line": address_line(),
+        "street": F.col("ad1"),
+        "house_number": F.col("huisnr"),
+        "postcode": F.col("pos"),
+        "city": F.col("pla"),
+    }
+    return {name: F.when(suppress, F.lit("")).otherwise(part) for name, part in parts.items()}
+
+
 def suppress_addresses(df: DataFrame) -> DataFrame:
     """Blank the address of contacts flagged not to receive mail there; the country stays."""
-    suppress = is_true(ci_contains("cod", SUPPRESS_ADDRESS_FLAG))
-    blank = F.lit("")
-    return df.select(
-        "contact_id",
-        F.when(suppress, blank).otherwise(address_line()).alias("address_line"),
-        F.when(suppress, blank).otherwise(F.col("ad1")).alias("street"),
-        F.when(suppress, blank).otherwise(F.col("huisnr")).alias("house_number"),
-        F.when(suppress, blank).otherwise(F.col("pos")).alias("postcode"),
-        F.when(suppress, blank).otherwise(F.col("pla")).alias("city"),
-        F.col("lan").alias("country"),
-    )
+    return df.select("contact_id", *[part.alias(name) for name, part in mail_address().items()], F.col("lan").alias("country"))
 
 
 # ---------------------------------------------------------------- lookups

@@ -153,27 +153,25 @@ def build_notes(headers: DataFrame, bodies: DataFrame, crm_ids: DataFrame, edito
     """CRM notes for headers owned by existing contacts; one row per note id.
 
     Keeps the header's number and dates (`_n`, `_bdat`, `_mutd`) for the note log.
+    One header is chosen per id before the bodies, which are long, are joined.
     """
     owned = (
         headers.dropDuplicates()
         .select("*", note_owner(F.col("sleutel")).alias("entity_id"), F.col("bestnummer").try_cast("bigint").alias("_n"))
         .join(crm_ids.select(F.col("id").alias("entity_id")), "entity_id", "left_semi")
     )
-    with_body = owned.join(bodies.select(F.col("id").alias("_n"), F.col("notitie").alias("note")), "_n", "left")
-    edited = resolve_editor(with_body, editors, opc="opc", out="contact_id")
-    rows = edited.select(
-        note_id(F.col("_n")).alias("id"),
-        F.lit(CONTACT_TABLE).alias("entity_table"),
-        "entity_id",
-        "note",
-        "contact_id",
-        F.when(F.col("mutd") == F.lit(UNKNOWN_DATE).cast("date"), F.col("bdat")).otherwise(F.col("mutd")).alias("modified_date"),
-        F.lit(None).cast("string").alias("subject"),
-        F.lit(0).alias("privacy"),
-        "_n", F.col("bdat").alias("_bdat"), F.col("mutd").alias("_mutd"), "bestnummer",
+    edited = resolve_editor(owned, editors, opc="opc", out="contact_id")
+    modified = F.when(F.col("mutd") == F.lit(UNKNOWN_DATE).cast("date"), F.col("bdat")).otherwise(F.col("mutd"))
+    header = F.struct(
+        "bestnummer", "entity_id", "contact_id", modified.alias("modified_date"), "_n",
+        F.col("bdat").alias("_bdat"), F.col("mutd").alias("_mutd"),
+    )
+    chosen = edited.groupBy(note_id(F.col("_n")).alias("id")).agg(F.min(header).alias("_h")).select("id", "_h.*")
+    texts = bodies.select(F.col("id").alias("_n"), F.col("notitie").alias("note"))
+    return chosen.join(texts, "_n", "left").select(
+        "id", F.lit(CONTACT_TABLE).alias("entity_table"), "entity_id", "note", "contact_id", "modified_date",
+        F.lit(None).cast("string").alias("subject"), F.lit(0).alias("privacy"), "_n", "_bdat", "_mutd",
     )
-    best = rows.groupBy("id").agg(F.min(F.struct("bestnummer", *[c for c in rows.columns if c not in ("id", "bestnummer")])).alias("_r"))
-    return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in rows.columns if c not in ("id", "bestnummer")])
 
 
 NOTE_COLUMNS = ["id", "entity_table", "entity_id", "note", "contact_id", "modified_date", "subject", "privacy"]
@@ -198,19 +196,22 @@ def build_note_log(notes: DataFrame) -> DataFrame:
     )
 
 
-def orphan_notes(headers: DataFrame, bodies: DataFrame, crm_ids: DataFrame) -> DataFrame:
-    """Note headers that are not migrated, or migrated without a body, with the reason."""
+def orphan_notes(headers: DataFrame, with_text: DataFrame, crm_ids: DataFrame) -> DataFrame:
+    """Note headers that are not migrated, or migrated without a body, with the reason.
+
+    with_text: (id, has_text) of each note body.
+    """
     h = headers.dropDuplicates(["bestnummer"]).select(
         "bestnummer", "sleutel", note_owner(F.col("sleutel")).alias("_owner"),
         F.col("bestnummer").try_cast("bigint").alias("_n"),
     )
     known = crm_ids.select(F.col("id").alias("_owner"), F.lit(True).alias("_known"))
     with_owner = h.join(known, "_owner", "left")
-    with_body = with_owner.join(bodies.select(F.col("id").alias("_n"), F.col("notitie").alias("_body")), "_n", "left")
+    with_body = with_owner.join(with_text.select(F.col("id").alias("_n"), "has_text"), "_n", "left")
     is_assoc = F.coalesce(F.lower(F.col("sleutel")).startswith(NOTE_OWNER_PREFIX), F.lit(False))
     reason = (
         F.when(~is_assoc, F.lit("not_contact"))
         .when(F.col("_known").isNull(), F.lit("unknown_contact"))
-        .when(F.col("_body").isNull() | (F.col("_body") == ""), F.lit("no_body"))
+        .when(~F.coalesce(F.col("has_text"), F.lit(False)), F.lit("no_body"))
     )
     return with_body.select("bestnummer", "sleutel", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -7,6 +7,8 @@ a child) become new contacts with dense ids after the highest id in use.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,11 @@ def is_head() -> Column:
     return any_head & ~_has(MEMBER_FLAG) & first.isNotNull() & (first != NOT_A_HEAD_MARKER)
 
 
-def link_households(latest: DataFrame) -> DataFrame:
+def link_households(latest: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """address_owner = lowest head at the member's postcode and address line; head_count = heads there.
 
+    `carry` names columns of the contacts to keep beside these.
+
     Heads are aggregated per address before the join, so the joined side has
     one row per address. Only members with a non-blank address take part in
     the join; everyone else skips it, so missing keys never pile up in one
@@ -75,6 +79,7 @@ def link_households(latest: DataFrame) -> DataFrame:
         "head_count",
         F.when(F.col("_member"), F.lit(ORIGIN_EXTRA)).otherwise(F.lit(ORIGIN)).alias("origin"),
         F.when(F.col("voornaam") == NOT_A_HEAD_MARKER, F.lit("")).otherwise(F.col("voornaam")).alias("first_name"),
+        *carry,
     )
 
 

@@ -11,7 +11,10 @@ from giftwise.operators import history as hi
 from giftwise.operators.channels import EMAIL
 from giftwise.plans.contacts import ContactStages
 from giftwise.sources import notes as nt
+from giftwise.sources.tables import write_snapshot
 
+#: The importer's feeds and the column that holds the value of each.
+FEEDS = {"address_owner": "owner", "emails": "emails", "flags": "flags"}
 
 # DuckDB statements of the three note jobs. Besides the input tables they read two
 # views: `note_bodies` (id, notitie), the result of ingest_notes, and
@@ -119,7 +122,7 @@ def build_note_log(spark: SparkSession, source: str) -> DataFrame:
 
 def orphan_notes_report(spark: SparkSession, source: str) -> DataFrame:
     s = HistoryStages(spark, source)
-    return hi.orphan_notes(s.tables.note_headers, s.note_bodies, s.crm_reloaded)
+    return hi.orphan_notes(s.tables.note_headers, nt.notes_with_text(s.tables.note_files), s.crm_reloaded)
 
 
 def build_contact_log(spark: SparkSession, source: str) -> DataFrame:
@@ -159,6 +162,18 @@ def stage_contact_feeds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stage_contact_feeds_from(s: ContactStages) -> DataFrame:
+    feeds = F.array(*[F.struct(F.lit(feed).alias("feed"), F.col(value).alias("value")) for feed, value in FEEDS.items()])
+    return _feed_values(s).select("contact_id", F.inline(feeds))
+
+
+def write_contact_feed(spark: SparkSession, source: str, feed: str, snapshots: str, version: str) -> str:
+    """Write the next snapshot of one feed alone, as (contact_id, value), and return its path; the importer reads the latest."""
+    values = _feed_values(HistoryStages(spark, source))
+    return write_snapshot(values.select("contact_id", F.col(FEEDS[feed]).alias("value")), snapshots, version)
+
+
+def _feed_values(s: ContactStages) -> DataFrame:
+    """One row per contact with the value of every feed."""
     legacy = (
         s.latest.select("contact_id", "cod")
         .join(s.households.select("contact_id", "address_owner"), "contact_id", "left")
@@ -176,10 +191,4 @@ def stage_contact_feeds_from(s: ContactStages) -> DataFrame:
         .join(s.selected.select("contact_id"), "contact_id", "left_anti")
         .select("contact_id", F.lit(None).cast("string").alias("owner"), F.lit(",").alias("emails"), F.lit(None).cast("string").alias("flags"))
     )
-    wide = legacy.unionByName(extras).unionByName(seeds)
-    feeds = F.array(
-        F.struct(F.lit("address_owner").alias("feed"), F.col("owner").alias("value")),
-        F.struct(F.lit("emails").alias("feed"), F.col("emails").alias("value")),
-        F.struct(F.lit("flags").alias("feed"), F.col("flags").alias("value")),
-    )
-    return wide.select("contact_id", F.inline(feeds))
+    return legacy.unionByName(extras).unionByName(seeds)

@@ -24,6 +24,7 @@ from giftwise.operators import banking as bk
 from giftwise.operators import channels as ch
 from giftwise.operators import contacts as co
 from giftwise.operators import history as hi
+from giftwise.operators import households as hh
 from giftwise.operators import ledger, mandates
 from giftwise.plans import banking as banking_jobs
 from giftwise.plans import history as history_jobs
@@ -71,14 +72,14 @@ def prepare_contacts_from(s: HistoryStages) -> DataFrame:
     cleansed.
     """
     t = s.tables
-    base = s.latest.join(s.households.select("contact_id", "address_owner", "head_count", "origin", "first_name"), "contact_id")
-    base = base.withColumn("voornaam", F.col("first_name")).drop("first_name")
-    cleansed = co.cleanse_names(base)
+    linked = hh.link_households(s.latest, carry=[c for c in co.RELATION_COLUMNS if c != "voornaam"])
+    cleansed = co.cleanse_names(linked.withColumnRenamed("first_name", "voornaam"))
     located = co.standardize_country(co.decode_country(cleansed, t.code_rows), t.value_maps)
-    addressed = located.join(co.suppress_addresses(located.select("contact_id", "ad1", "huisnr", "pos", "pla", "lan", "cod")).drop("country"), "contact_id")
-    dated = addressed.join(s.latest_dates.select("contact_id", "created", "modified", "editor_id"), "contact_id")
+    complete = co.resolve_editor(located, s.editors).withColumns(
+        co.mail_address() | {"created_date": F.col("bdat"), "modified_date": co.resolved_modified_date()}
+    )
     legacy = (
-        dated.join(s.phones, "contact_id", "left")
+        complete.join(s.phones, "contact_id", "left")
         .join(s.emails, "contact_id", "left")
         .join(s.bank_slots, "contact_id", "left")
         .select(
@@ -90,16 +91,14 @@ def prepare_contacts_from(s: HistoryStages) -> DataFrame:
             F.col("na2").alias("initials"),
             F.col("hisn").alias("prefix"),
             F.col("cod").alias("flags"),
-            F.col("created").alias("created_date"),
-            F.col("modified").alias("modified_date"),
         )
         .drop("contact_type")
         .withColumnsRenamed({"_type": "contact_type", "_first": "first_name"})
     )
     # Extra contacts inherit the parent's address, country, editor and dates (raw modified date).
-    parents = _typed(legacy, legacy).select(
+    parents = complete.select(
         F.col("contact_id").alias("parent_id"), "address_line", "street", "house_number", "postcode", "city",
-        "country", "editor_id", "created_date", F.col("modified_date").alias("_resolved"),
+        "country", "editor_id", "created_date",
     )
     first, initials = _repair(F.lit(None).cast("string"), F.col("initials"))
     extras = (

@@ -12,7 +12,7 @@ import datetime as _dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from giftwise.functions.ids import dense_numbering
@@ -20,10 +20,9 @@ from giftwise.functions.ids import dense_numbering
 BATCH_ROWS = 20_000
 
 
-def assign_chunks(df: DataFrame, order: list[Column | str] | None = None, rows: int = BATCH_ROWS) -> DataFrame:
-    """Add `chunk` (0-based): rows numbered 1..N in a fixed order, row i in chunk (i - 1) div rows."""
-    order = order or list(df.columns)
-    numbered = dense_numbering(df, order, name="_gw_row")
+def assign_chunks(df: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
+    """Add `chunk` (0-based): rows numbered 1..N where they stand, without a sort, row i in chunk (i - 1) div rows."""
+    numbered = dense_numbering(df, name="_gw_row")
     return numbered.withColumn("chunk", F.floor((F.col("_gw_row") - 1) / rows).cast("int")).drop("_gw_row")
 
 

@@ -45,8 +45,8 @@ def read_note_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _expand(batches: Iterable[pd.DataFrame], exclude: frozenset[str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows: list[tuple[str, str, bytes]] = []
         for path, content in zip(batch["path"], batch["content"]):
+            rows: list[tuple[str, str, bytes]] = []
             with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
@@ -55,7 +55,8 @@ def _expand(batches: Iterable[pd.DataFrame], exclude: frozenset[str]) -> Iterato
                     if name in exclude:
                         continue
                     rows.append((path, name, archive.read(info)))
-        yield pd.DataFrame(rows, columns=["path", "member", "content"])
+            # One archive at a time, so that a task never holds the members of several.
+            yield pd.DataFrame(rows, columns=["path", "member", "content"])
 
 
 def expand_archives(archives: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
@@ -91,23 +92,31 @@ def note_members(files: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return loose.unionByName(packed)
 
 
+def _numbered_notes(files: DataFrame, exclude: Iterable[str]) -> DataFrame:
+    """(id, path, member, notitie) of every note file, plus the seed note 0."""
+    members = note_members(files, exclude).filter(F.col("name").rlike(NOTE_NAME))
+    notes = members.select(
+        digits_value(F.regexp_extract("name", NOTE_NAME, 1)).alias("id"),
+        "path", "member", note_text(F.col("content")).alias("notitie"),
+    )
+    seed = files.sparkSession.createDataFrame([(SEED_NOTE_ID, "", "", SEED_NOTE_TEXT)], notes.schema)
+    return notes.unionByName(seed)
+
+
+def _last_of_each(notes: DataFrame, value: str) -> DataFrame:
+    last = notes.groupBy("id").agg(F.max(F.struct("path", "member", value)).alias("_n"))
+    return last.select("id", F.col(f"_n.{value}").alias(value))
+
+
 def ingest_notes(files: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """One decoded body per note number, plus the seed note 0.
 
     When a number occurs twice, the row whose (path, member) sorts last wins.
     """
-    members = note_members(files, exclude).filter(F.col("name").rlike(NOTE_NAME))
-    notes = members.select(
-        digits_value(F.regexp_extract("name", NOTE_NAME, 1)).alias("id"),
-        F.struct("path", "member", note_text(F.col("content")).alias("notitie")).alias("_n"),
-    )
-    spark = files.sparkSession
-    seed = spark.createDataFrame(
-        [(SEED_NOTE_ID, "", "", SEED_NOTE_TEXT)], "id bigint, path string, member string, notitie string"
-    ).select("id", F.struct("path", "member", "notitie").alias("_n"))
-    return (
-        notes.unionByName(seed)
-        .groupBy("id")
-        .agg(F.max("_n").alias("_n"))
-        .select("id", F.col("_n.notitie").alias("notitie"))
-    )
+    return _last_of_each(_numbered_notes(files, exclude), "notitie")
+
+
+def notes_with_text(files: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """(id, has_text) of the notes that `ingest_notes` returns, without moving their bodies."""
+    flagged = _numbered_notes(files, exclude).withColumn("has_text", F.coalesce(F.col("notitie") != "", F.lit(False)))
+    return _last_of_each(flagged, "has_text")
