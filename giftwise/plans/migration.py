@@ -175,9 +175,9 @@ def run_migration_to(spark: SparkSession, source: str, target: str) -> DataFrame
     _materialize(spark, stages, target)
     outputs: list[tuple[str, str]] = []
 
-    def save(name: str, df: DataFrame) -> None:
+    def save(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         path = os.path.join(target, name)
-        write_table(df, path)
+        write_table(df, path, partition_by=partition_by)
         outputs.append((name, path))
 
     save("quarantined_relations", co.quarantine_contacts(t.relations))
@@ -185,7 +185,7 @@ def run_migration_to(spark: SparkSession, source: str, target: str) -> DataFrame
     save("note_bodies", stages.note_bodies)
     save("prepared_contacts", prepare_contacts_from(stages))
     save("crm_contacts_reloaded", stages.crm_reloaded)
-    save("contact_feeds", history_jobs.stage_contact_feeds_from(stages))
+    save("contact_feeds", history_jobs.stage_contact_feeds_from(stages), partition_by=["feed"])
     save("mandates", mandates.build_mandates(t.policies, t.journal_lines, t.relation_keys, t.value_maps))
     save("bank_statements", bk.first_imports(t.bank_mutations))
     statements = spark.read.parquet(os.path.join(target, "bank_statements"))
