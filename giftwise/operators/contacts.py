@@ -19,6 +19,7 @@ from giftwise.functions.text import (
     ci,
     ci_contains,
     contact_number,
+    is_known_date,
     is_true,
 )
 
@@ -309,3 +310,18 @@ def check_unique_key(selected: DataFrame, editors: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_row").alias("n_distinct"))
         .filter(F.col("n_rows") >= 2)
     )
+
+
+def merge_proposals(linked: DataFrame) -> DataFrame:
+    """The contact of each group that a merge should keep, and why.
+
+    linked: component_id, contact_id, changed. The contact with the latest known change date stays; if several share it, or none
+    is known, the lowest id among them does.
+    """
+    known = F.when(is_known_date("changed"), F.col("changed")).alias("known")
+    by_date = linked.groupBy("component_id", known).agg(F.count(F.lit(1)).alias("n"), F.min("contact_id").alias("lowest"))
+    latest = by_date.groupBy("component_id").agg(F.max(F.struct("known", "n", "lowest")).alias("last"), F.sum("n").alias("size"))
+    alone = F.col("last.known").isNotNull() & (F.col("last.n") == 1)
+    return latest.select(
+        "component_id", F.col("last.lowest").alias("survivor_id"), F.when(alone, "latest_change").otherwise("lowest_id").alias("rule"), "size"
+    )

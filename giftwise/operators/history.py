@@ -131,6 +131,20 @@ def upsert_contact_dates(target: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def contact_changes(current: DataFrame, following: DataFrame) -> DataFrame:
+    """Every id that the following contact snapshot adds, changes or removes, with its old and new values."""
+    values = {"type": "contact_type", "created_date": "created_date", "modified_date": "modified_date"}
+    side = lambda df, name: df.select(F.col("id").alias(f"{name}_id"), *[F.col(c).alias(f"{name}_{v}") for v, c in values.items()])
+    both = side(current, "old").join(side(following, "new"), F.col("old_id") == F.col("new_id"), "full_outer")
+    same = F.lit(True)
+    for v in values:
+        same &= F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}"))
+    change = F.when(F.col("new_id").isNull(), "removed").when(F.col("old_id").isNull(), "added").when(~same, "changed")
+    return both.select(
+        F.coalesce("old_id", "new_id").alias("id"), change.alias("change"), *[f"{name}_{v}" for v in values for name in ("old", "new")]
+    ).filter(F.col("change").isNotNull())
+
+
 # ---------------------------------------------------------------- notes
 
 

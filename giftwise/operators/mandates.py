@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftwise.functions.text import UNKNOWN_DATE, ci, digits_value
+from giftwise.functions.text import UNKNOWN_DATE, ci, comma_free, digits_value
+from giftwise.operators import ledger
 
 # Signing date assumed for mandates whose signing date is unknown.
 DEFAULT_SIGNING_DATE = "2009-11-01"
@@ -169,3 +170,73 @@ def pledge_income_by_fund(pledges: DataFrame, value_maps: DataFrame) -> DataFram
         .groupBy("financial_type_id")
         .agg(F.count(F.lit(1)).alias("n_pledges"), F.sum(yearly).cast("decimal(28,2)").alias("yearly_amount"))
     )
+
+
+def collection_forecast(pledges: DataFrame, first_month: str = "2017-01", months: int = 12) -> DataFrame:
+    """Number and amount of the collections that active pledges give in each of so many months.
+
+    A pledge is collected on its next date and then every interval; without an interval on that date alone. Pledges are first
+    added up by next date and interval, so only these sums are repeated for each month.
+    """
+    start = F.lit(f"{first_month}-01").cast("date")
+    period = F.sequence(start, F.add_months(start, months - 1), F.expr("interval 1 month"))
+    interval = F.coalesce("frequency_interval", F.lit(0))
+    due = (
+        derive_mandate_dates(select_active_pledges(pledges)).filter(F.col("next_sched_contribution_date").isNotNull())
+        .groupBy(F.trunc("next_sched_contribution_date", "month").alias("first"), interval.alias("every"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("sum"))
+        .withColumn("month", F.explode(period))
+    )
+    ahead = F.months_between("month", "first").cast("int")
+    again = (ahead > 0) & (F.col("every") >= 1) & (ahead % F.greatest("every", F.lit(1)) == 0)
+    collected = due.filter((ahead == 0) | again).groupBy("month").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    calendar = pledges.sparkSession.range(1).select(F.explode(period).alias("month"))
+    return calendar.join(collected, "month", "left").select(
+        "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_collections"), F.coalesce("sum", F.lit(0)).cast("decimal(28,2)").alias("expected_amount")
+    )
+
+
+def pledge_fulfilment(pledges: DataFrame, contributions: DataFrame, value_maps: DataFrame, year: int = 2016) -> DataFrame:
+    """What each contact pledged to a fund for a year, what was received, and the difference."""
+    money = "decimal(28,2)"
+    running = select_active_pledges(pledges).filter(
+        ~F.col("contact_id").isin(ledger.DEFAULT_CONTACT, ledger.ANONYMOUS_CONTACT)
+        & (F.col("frequency_interval") > 0) & (F.col("start_date") < F.lit(f"{year}-01-01").cast("date"))
+    )
+    accounts = running.withColumn("account", ledger.consolidated_account(F.col("account").cast("string")))
+    yearly = F.round(F.col("amount") * 12 / F.col("frequency_interval"), 2)
+    pledged = (
+        ledger.label_accounts(accounts, value_maps).groupBy("contact_id", comma_free("financial_type").alias("financial_type"))
+        .agg(F.coalesce(F.sum(yearly), F.lit(0)).cast(money).alias("pledged_amount"))
+    )
+    received = (
+        contributions.filter(F.year("receive_date") == year).groupBy(F.col("contribution_contact_id").alias("contact_id"), "financial_type")
+        .agg(F.sum("total_amount").alias("received"))
+    )
+    both = pledged.join(received, ["contact_id", "financial_type"], "left").withColumn("received_amount", F.coalesce("received", F.lit(0)).cast(money))
+    return both.select(
+        "contact_id", "financial_type", "pledged_amount", "received_amount", (F.col("pledged_amount") - F.col("received_amount")).cast(money).alias("shortfall")
+    )
+
+
+def is_valid_iban(iban: str) -> Column:
+    """Whether a text is an IBAN, without spaces, with the right check digits (ISO 13616); false for NULL."""
+    c = F.col(iban)
+    moved = F.concat(F.substring(c, 5, 30), F.substring(c, 1, 4))
+    values = F.transform(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), lambda x: F.conv(x, 36, 10).cast("int"))
+    rest = F.aggregate(values, F.lit(0), lambda r, v: (r * F.when(v > 9, 100).otherwise(10) + v) % 97)
+    return F.coalesce(F.when(c.rlike(r"\A[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\z"), rest == 1), F.lit(False))
+
+
+def with_problems(mandates: DataFrame) -> DataFrame:
+    """Add `problems`: the names of the checks that a bank makes and the mandate fails."""
+    passed = {
+        "iban": is_valid_iban("iban"),
+        "reference": F.col("MndtId") != "",
+        "holder": F.trim("account_holder") != "",
+        "amount": F.col("amount") > 0,
+        "interval": F.col("frequency_interval") >= 1,
+        "date": F.col("next_sched_contribution_date").isNotNull(),
+    }
+    failed = [F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in passed.items()]
+    return mandates.withColumn("problems", F.array_compact(F.array(*failed)))

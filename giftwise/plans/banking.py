@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftwise.operators import banking as bk
 from giftwise.operators import channels as ch
 from giftwise.operators import contacts as co
+from giftwise.operators import giving, ledger
 from giftwise.session import stored
 from giftwise.sources.tables import Tables
 
@@ -177,3 +178,10 @@ def bank_match_quality(spark: SparkSession, source: str) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("n_lines"), share("ignore").alias("ignored_share"), share("create").alias("created_share"), share("review").alias("review_share")
     )
+
+
+def double_booked_gifts(spark: SparkSession, source: str) -> DataFrame:
+    """Bank payments that the contribution export holds too, so that no gift is credited twice when both are loaded."""
+    t = Tables(spark, source)
+    payments = _first_deliveries(t).filter(~F.col("ignored")).select("delivery", *KEY, "amount", "booking_date", "contact_id", "party_iban")
+    return giving.double_booked(payments, ledger.build_contributions(t.journal_lines, t.value_maps))

@@ -264,3 +264,30 @@ def link_contacts_by_shared_keys(spark: SparkSession, source: str) -> DataFrame:
     return labelled.filter(F.col("size") >= 2).select(
         F.col("node").alias("contact_id"), F.col("component").alias("component_id"), "size"
     )
+
+
+def contact_merge_proposals(spark: SparkSession, source: str) -> DataFrame:
+    """One surviving contact for each group of linked contacts, for the manual deduplication screen."""
+    changed = ContactStages(spark, source).latest.select("contact_id", co.resolved_modified_date().alias("changed"))
+    return co.merge_proposals(link_contacts_by_shared_keys(spark, source).join(changed, "contact_id"))
+
+
+def build_extra_contacts(spark: SparkSession, source: str) -> DataFrame:
+    """Contacts derived from other people's e-mail addresses and mobile numbers, cleansed, with address and channel.
+
+    Names are cleansed like those of legacy contacts. Address and country are the parent's; the extra contact's own flags decide
+    whether mail may be sent there.
+    """
+    s = ContactStages(spark, source)
+    parents = s.latest.select(F.col("contact_id").alias("parent_id"), "ad1", "huisnr", "pos", "pla", "lan")
+    named = s.surrogates.select(
+        "contact_id", "parent_id", "key_type", "value", "cod", F.lit(None).cast("string").alias("voornaam"),
+        F.col("title").alias("tit"), F.col("initials").alias("na2"), F.col("prefix").alias("hisn"), F.col("surname").alias("na1"),
+    )
+    placed = co.decode_country(co.cleanse_names(named).join(parents, "parent_id"), s.tables.code_rows)
+    address = co.mail_address()
+    channel = lambda kind: F.when(F.col("key_type") == kind, F.col("value")).otherwise(F.lit(""))
+    return co.standardize_country(placed, s.tables.value_maps).select(
+        "contact_id", "parent_id", "title", F.col("na2").alias("initials"), F.col("voornaam").alias("first_name"), F.col("hisn").alias("prefix"), "surname",
+        *[address[c].alias(c) for c in ("address_line", "postcode", "city")], "country", channel(ch.EMAIL).alias("email"), channel(ch.PHONE).alias("phone"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from giftwise.operators import history as hi
 from giftwise.operators.channels import EMAIL
 from giftwise.plans.contacts import ContactStages
+from giftwise.session import stored
 from giftwise.sources import notes as nt
 from giftwise.sources.tables import write_snapshot
 
@@ -106,6 +107,19 @@ class HistoryStages(ContactStages):
     def bank_accounts(self) -> DataFrame:
         return hi.build_bank_accounts(self.bank_slots, self.latest_dates)
 
+    @cached_property
+    def crm_dated(self) -> DataFrame:
+        """The next contact snapshot: the reloaded contacts with their dates."""
+        return hi.upsert_contact_dates(self.crm_reloaded, self.log_sources)
+
+    @cached_property
+    def crm_log(self) -> DataFrame:
+        """The next change log: the current one without the legacy range, then the changes of contacts and notes."""
+        log = hi.purge_log_range(self.tables.crm_log)
+        for part in (hi.log_rows(self.log_sources), hi.build_note_log(self.notes)):
+            log = log.unionByName(part.withColumn("modified_date", F.col("modified_date").cast("timestamp_ntz")))
+        return log
+
 
 def ingest_notes(spark: SparkSession, source: str) -> DataFrame:
     """One decoded note body per note number, zip archives included."""
@@ -156,6 +170,17 @@ def upsert_contact_dates(spark: SparkSession, source: str) -> DataFrame:
     return hi.upsert_contact_dates(s.tables.crm_contacts, s.log_sources)
 
 
+def preview_crm_reload(spark: SparkSession, source: str) -> DataFrame:
+    """Every CRM contact that a reload with its date update would add, change or remove."""
+    s = HistoryStages(spark, source)
+    return hi.contact_changes(s.tables.crm_contacts, s.crm_dated)
+
+
+def rebuild_crm_log(spark: SparkSession, source: str) -> DataFrame:
+    """Write the next CRM change log as a new snapshot in the shared folder, and return it."""
+    return stored(HistoryStages(spark, source).crm_log, "crm-log")
+
+
 def stage_contact_feeds(spark: SparkSession, source: str) -> DataFrame:
     """Address owner, packed e-mail list and flag set per contact, as (contact_id, feed, value)."""
     return stage_contact_feeds_from(HistoryStages(spark, source))

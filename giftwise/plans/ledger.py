@@ -74,6 +74,16 @@ def donor_retention_by_first_year(spark: SparkSession, source: str) -> DataFrame
     return giving.donor_retention(export_contributions(spark, source))
 
 
+def gift_frequency_by_fund(spark: SparkSession, source: str) -> DataFrame:
+    """Donors of each fund by how often they gave to it, for campaign planning."""
+    return giving.gift_frequency(export_contributions(spark, source))
+
+
+def lapsed_donors(spark: SparkSession, source: str) -> DataFrame:
+    """Contacts who gave in one year and not in the next, for re-engagement mailings."""
+    return giving.lapsed_donors(export_contributions(spark, source))
+
+
 def approx_distinct_donors_by_fund_year(spark: SparkSession, source: str) -> DataFrame:
     return giving.approx_distinct_donors(export_contributions(spark, source))
 

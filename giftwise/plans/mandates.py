@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftwise.operators import ledger
 from giftwise.operators import mandates as md
+from giftwise.session import stored
 from giftwise.sources.tables import Tables
 
 
@@ -60,3 +62,25 @@ def pledges_without_reference(spark: SparkSession, source: str) -> DataFrame:
 def pledge_income_by_fund(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     return md.pledge_income_by_fund(t.policies, t.value_maps)
+
+
+def mandate_collection_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Expected direct debits of each month of a year, for cash planning."""
+    return md.collection_forecast(Tables(spark, source).policies)
+
+
+def pledge_fulfilment(spark: SparkSession, source: str) -> DataFrame:
+    """Pledged and received amounts of a year for each contact and fund, to find collections that fail."""
+    t = Tables(spark, source)
+    return md.pledge_fulfilment(t.policies, ledger.build_contributions(t.journal_lines, t.value_maps), t.value_maps)
+
+
+def validate_mandates(spark: SparkSession, source: str) -> DataFrame:
+    """One row for each problem for which a bank would reject a mandate.
+
+    Writes two tables to the shared folder: the mandates without problems, for the importer, and the others with their problems.
+    """
+    checked = stored(md.with_problems(build_mandates(spark, source)), "checked-mandates")
+    stored(checked.filter(F.size("problems") == 0).drop("problems"), "mandates")
+    rejected = stored(checked.filter(F.size("problems") > 0), "rejected-mandates")
+    return rejected.select("contact_id", "iban", "MndtId", "amount", F.explode("problems").alias("reason"))

@@ -131,12 +131,9 @@ def prepare_contacts(spark: SparkSession, source: str) -> DataFrame:
 
 def history_snapshots(s: HistoryStages) -> dict[str, DataFrame]:
     """The next snapshot of every CRM history table, in the order they are loaded."""
-    purged = hi.purge_log_range(s.tables.crm_log)
-    contact_log = hi.log_rows(s.log_sources).withColumn("modified_date", F.col("modified_date").cast("timestamp_ntz"))
-    note_log = hi.build_note_log(s.notes).withColumn("modified_date", F.col("modified_date").cast("timestamp_ntz"))
     return {
-        "crm_contacts": hi.upsert_contact_dates(s.crm_reloaded, s.log_sources),
-        "crm_log": purged.unionByName(contact_log).unionByName(note_log),
+        "crm_contacts": s.crm_dated,
+        "crm_log": s.crm_log,
         "crm_notes": s.notes.select(*hi.NOTE_COLUMNS),
         "bank_accounts": s.bank_accounts.drop("_iban"),
         "bank_references": hi.build_bank_references(s.bank_accounts),
@@ -164,7 +161,7 @@ def _materialize(spark: SparkSession, stages: HistoryStages, folder: str) -> Non
         write_table(getattr(stages, name), path)
         stages.__dict__[name] = spark.read.parquet(path)
     # Stages derived from the materialized ones are rebuilt on top of them.
-    for derived in ("extras", "bank_slots", "phones", "emails", "latest_dates", "organisation_ids", "prepared_ids", "crm_reloaded", "notes", "log_sources", "bank_accounts"):
+    for derived in ("extras", "bank_slots", "phones", "emails", "latest_dates", "organisation_ids", "prepared_ids", "crm_reloaded", "notes", "log_sources", "bank_accounts", "crm_dated", "crm_log"):
         stages.__dict__.pop(derived, None)
 
 
