@@ -35,8 +35,10 @@ CELLS = 1 << 20
 CLASSES = 32
 #: Sharers of one n-gram that are compared pair by pair; of more, all are put into one region.
 FEW = 64
-#: Sets in a block of a large region.
-BLOCK = 2048
+#: N-grams in a block of a large region, whatever the number and length of its texts; a task joins two blocks at a time.
+BLOCK = 1 << 20
+#: Texts that are unpacked at a time.
+TEXTS = 256
 PLANES = (("gram", "u4"), ("set", "i8"), ("n", "u4"), ("classes", f"V{CLASSES}"))
 
 
@@ -158,10 +160,10 @@ class Region:
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes, self.percent = np.array([len(s) for s in sets]), percent
-        self.width, self.grams = 0, np.zeros(0, np.int64)
+        self.width, self.grams = 0, np.zeros(0, np.int32)
         if sets:
-            known, self.grams = np.unique(np.concatenate(sets), return_inverse=True)
-            self.width = len(known)
+            known, grams = np.unique(np.concatenate(sets), return_inverse=True)
+            self.width, self.grams = len(known), grams.astype(np.int32)
         self.begin = np.cumsum(self.sizes) - self.sizes
         self.label = np.arange(len(sets))
 
@@ -210,17 +212,20 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("region")
-        regions = table.column("region").to_pylist()
-        keys, sets = table.column("key").to_pylist(), []
-        for _, data, offsets in chunks(pa.array(unpacked(table.column("size"), table.column("packed")), pa.large_binary())):
-            names, edge = gram_sets(data, offsets, size)
-            sets += [names[a:b] for a, b in zip(edge[:-1], edge[1:], strict=True)]
-        links, begin = [], 0
-        for end in range(1, len(regions) + 1):
-            if end == len(regions) or regions[end] != regions[begin]:
-                region = Region(sets[begin:end], percent)
+        regions, keys = (table.column(c).to_pylist() for c in ("region", "key"))
+        ends = [i for i in range(1, len(regions) + 1) if i == len(regions) or regions[i] != regions[i - 1]]
+        links, sets, begin = [], [], 0
+        for at in range(0, len(regions), TEXTS):
+            part = table.slice(at, TEXTS)
+            for _, data, offsets in chunks(pa.array(unpacked(part.column("size"), part.column("packed")), pa.large_binary())):
+                names, edge = gram_sets(data, offsets, size)
+                sets += [names[a:b] for a, b in zip(edge[:-1], edge[1:], strict=True)]
+            # Regions are joined as soon as all their sets are there, so that one at a time is held.
+            while ends and ends[0] <= begin + len(sets):
+                end = ends.pop(0)
+                region, own = Region(sets[: end - begin], percent), keys[begin:end]
+                del sets[: end - begin]
                 region.join(np.arange(end - begin))
-                own = keys[begin:end]
                 least: dict[int, str] = {}
                 for label, key in zip(region.label.tolist(), own, strict=True):
                     least[label] = min(least.get(label, key), key)
@@ -248,13 +253,14 @@ def link_similar_texts(documents: DataFrame, size: int = 3, percent: int = 90, i
     # One text for each different set of a region.
     members = (
         rows.filter("n > 0").join(regions.withColumnRenamed("node", "set"), "set")
-        .groupBy("component", "key").agg(F.min(F.struct("id", "tag")).alias("first"))
-        .select("component", "key", "first.*")
+        .groupBy("component", "key").agg(F.min(F.struct("id", "tag")).alias("first"), F.max("n").alias("n"))
+        .select("component", "key", "n", "first.*")
     )
     members = stored(members, "jaccard")
-    large = members.groupBy("component").count().filter(F.col("count") > 2 * BLOCK).select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    large = members.groupBy("component").agg(F.sum("n").alias("n")).filter(F.col("n") > 2 * BLOCK).select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.coalesce("blocks", F.lit(1)))
-    others = F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)
+    # Two different blocks at a time also compare the sets within each.
+    others = F.filter(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1), lambda b: F.col("blocks").isNull() | (b != F.col("block")))
     dealt = members.join(large, "component", "left").withColumn("block", block).select(
         "id", "tag", "key", F.transform(others, lambda b: F.concat_ws(":", "component", F.least(b, "block"), F.greatest(b, "block"))).alias("regions")
     )

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from giftwise.llm import jaccard_join
 from giftwise.llm import token_counts as tc
 from giftwise.llm.jaccard_join import Region, link_similar_texts, one_of_each_group
 from giftwise.llm.language import fit_languages, predict_language
@@ -59,6 +60,22 @@ def test_similar_texts(spark, size, percent):
     assert link_similar_texts(table.limit(0)).count() == 0
 
 
+def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
+    rng = random.Random(12)
+    words, rows = [f"w{i}" for i in range(60)], []
+    for i in range(150):  # made-up chains of texts, each one word away from the one before
+        if i % 50 == 0:
+            text = [rng.choice(words) for _ in range(80)]
+        text = [*text]
+        text[rng.randrange(80)] = rng.choice(words)
+        rows.append((i, " ".join(text)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(map(tuple, link_similar_texts(table).collect()))
+    monkeypatch.setattr(jaccard_join, "BLOCK", 500)
+    assert sorted(map(tuple, link_similar_texts(table).collect())) == whole
+    assert 3 <= len({r[3] for r in whole}) < 75
+
+
 def test_region_of_many_sets():
     rng = np.random.default_rng(1)
     bases = rng.integers(0, 2**63, (6, 200), dtype=np.uint64)
