@@ -53,29 +53,40 @@ class Lexicon:
     by_density: float = 2.0
 
     def automaton(self) -> ahocorasick.Automaton | None:
-        found = ahocorasick.Automaton()
-        for term, weight in self.terms.items():
-            found.add_word(term.rstrip("*"), (term, len(term.rstrip("*")), not term.endswith("*"), weight))
+        """Finds the letters of terms. A word and a beginning of the same letters stand together, the word first."""
+        found, same = ahocorasick.Automaton(), {}
+        for term in sorted(self.terms):
+            same.setdefault(term.rstrip("*"), []).append((term, not term.endswith("*"), self.terms[term]))
+        for letters, terms in same.items():
+            found.add_word(letters, (len(letters), terms))
         found.make_automaton()
         return found if self.terms else None
 
-    def hits(self, folded: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[str, float]]:
+    def hits(self, folded: str, automaton: ahocorasick.Automaton, both: bool = False) -> Iterator[tuple[str, float]]:
         """The terms that stand in a text, with their weights, but for exceptions."""
-        return ((term, weight) for term, weight, *pair in self.pairs(folded, automaton) if self.exceptions.isdisjoint(pair))
+        return ((term, weight) for term, weight, *pair in self.pairs(folded, automaton, both) if self.exceptions.isdisjoint(pair))
 
-    def pairs(self, folded: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[str, float, str, str]]:
-        """Each term that stands in a text, its weight, and the pairs of its word with the words before and after it."""
+    def pairs(self, folded: str, automaton: ahocorasick.Automaton, both: bool = False) -> Iterator[tuple[str, float, str, str]]:
+        """Each term that stands in a text, its weight, and the pairs of its word with the words before and after it.
+
+        both: a word counts for the beginning of the same letters too, not only for itself.
+        """
         last, n = -1, len(folded)
-        for end, (term, length, whole, weight) in automaton.iter(folded):
+        for end, (length, terms) in automaton.iter(folded):
             begin = end - length + 1
-            if begin <= last or begin and folded[begin - 1].isalnum() or whole and end + 1 < n and folded[end + 1].isalnum():
+            if begin <= last or begin and folded[begin - 1].isalnum():
+                continue
+            if end + 1 < n and folded[end + 1].isalnum():
+                terms = [t for t in terms if not t[1]]
+            if not terms:
                 continue
             last = end + 1
             while last < n and folded[last].isalnum():
                 last += 1
             word = folded[begin:last]
             before, after = WORD.findall(folded[max(0, begin - 40) : begin]), WORD.search(folded, last, last + 40)
-            yield term, weight, f"{before[-1] if before else ''} {word}", f"{word} {after[0] if after else ''}"
+            for term, _, weight in terms if both else terms[:1]:
+                yield term, weight, f"{before[-1] if before else ''} {word}", f"{word} {after[0] if after else ''}"
 
     def features(self, text: str, automaton: ahocorasick.Automaton | None) -> tuple[float, float]:
         if automaton is None:
@@ -154,9 +165,9 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, most_texts: int = 20_00
     harmless = in_texts(lambda text: {p for _, _, *pair in lexicon.pairs(text, automaton.get()) for p in pair})
     exceptions = harmless.filter("clean >= 3 and toxic = 0").orderBy(F.desc("clean"), "term").limit(most_terms).collect()
     lexicon.exceptions = {r.term for r in exceptions}
-    found = weighed(in_texts(lambda text: {t for t, _ in lexicon.hits(text, automaton.get())}), 3.5)
+    found = weighed(in_texts(lambda text: {t for t, _ in lexicon.hits(text, automaton.get(), both=True)}), 3.5)
     # A word is left out if its beginning is a term too.
-    lexicon.terms = {t: w for t, w in found.items() if not any(f"{t[:n]}*" in found for n in BEGINNINGS if len(t.rstrip("*")) > n)}
+    lexicon.terms = {t: w for t, w in found.items() if not any(f"{t[:n]}*" in found and f"{t[:n]}*" != t for n in BEGINNINGS if len(t.rstrip("*")) >= n)}
     scored = _featured(sample, lexicon).drop("text").toArrow()
     x = np.stack([scored["_weight"].to_numpy(), scored["_density"].to_numpy(), np.ones(len(scored))], 1)
     y, b = scored["toxic"].to_numpy().astype(float), np.zeros(3)

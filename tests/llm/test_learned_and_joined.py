@@ -14,7 +14,7 @@ from giftwise.llm import token_counts as tc
 from giftwise.llm.jaccard_join import Region, link_similar_texts, one_of_each_group
 from giftwise.llm.language import fit_languages, predict_language
 from giftwise.llm.nearest import nearest_vectors
-from giftwise.llm.toxicity import fit_lexicon, score_toxicity
+from giftwise.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 
 SCHEMA = "doc_id long, text string, tag string, set int, component string"
 
@@ -178,3 +178,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert np.mean([(got[i] >= 0.5) == bool(y) for i, y in labels if i % 4 == 0]) > 0.97
     assert got[2000] == got[2001] < 0.5
     assert score_toxicity(table, fit_lexicon(table, known.limit(0))).filter("toxicity >= 0.5").count() == 0
+
+
+def test_beginning_of_the_same_letters_as_a_word(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(400)]
+    forms = ["kwab", "kwabje", "kwabbig", "kwaberd"]  # an invented insult
+    rows = [(i, " ".join([*rng.choices(words, k=30), forms[i // 5 % 4] if i % 5 == 0 else "en"])) for i in range(400)]
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int"))
+    assert "kwab*" in lexicon.terms and "kwab" not in lexicon.terms
+    assert [t for t, _ in lexicon.hits("een kwabzak en een kwab", lexicon.automaton())] == ["kwab*", "kwab*"]
+    both = Lexicon({"kwab*": 2.0, "kwab": 3.0})
+    assert list(both.hits("kwabzak kwab", both.automaton())) == [("kwab*", 2.0), ("kwab", 3.0)]
