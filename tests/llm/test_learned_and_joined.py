@@ -9,9 +9,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from giftwise.llm import jaccard_join
 from giftwise.llm import token_counts as tc
-from giftwise.llm.jaccard_join import Region, link_similar_texts, one_of_each_group
+from giftwise.llm.jaccard_join import Region, link_similar_texts, one_of_each_group, region_names
 from giftwise.llm.language import fit_languages, predict_language
 from giftwise.llm.nearest import nearest_vectors
 from giftwise.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
@@ -60,7 +59,7 @@ def test_similar_texts(spark, size, percent):
     assert link_similar_texts(table.limit(0)).count() == 0
 
 
-def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
+def test_large_regions_are_divided_by_pivots_and_blocks(spark):
     rng = random.Random(12)
     words, rows = [f"w{i}" for i in range(60)], []
     for i in range(150):  # made-up chains of texts, each one word away from the one before
@@ -71,8 +70,8 @@ def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
         rows.append((i, " ".join(text)))
     table = spark.createDataFrame(rows, "doc_id long, text string")
     whole = sorted(map(tuple, link_similar_texts(table).collect()))
-    monkeypatch.setattr(jaccard_join, "BLOCK", 500)
-    assert sorted(map(tuple, link_similar_texts(table).collect())) == whole
+    for most in (500, 3000):
+        assert sorted(map(tuple, link_similar_texts(table, most=most).collect())) == whole
     assert 3 <= len({r[3] for r in whole}) < 75
 
 
@@ -96,6 +95,35 @@ def test_region_of_many_sets():
     assert same(region.label) == same(plain)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_name(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(1, 40), 75, 300, 1500]:
+        for _ in range(12):
+            base = np.unique(rng.integers(0, 2**64, n + n // 4 + 1, dtype=np.uint64))
+            sets = [base[np.sort(rng.permutation(len(base))[: rng.integers(n, len(base) + 1)])] for _ in range(6)]
+            edge = np.cumsum([0, *map(len, sets)])
+            names = np.concatenate(sets)
+            row, found = region_names(names, edge, (names % np.uint64(3)).astype(np.int64) + 1, percent)
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets[:i]):
+                    shared = len(np.intersect1d(a, b))
+                    either = len(a) + len(b) - shared
+                    if shared < either and 100 * shared >= percent * either:
+                        assert len(np.intersect1d(found[row == i], found[row == j]))
+
+
+def test_comparisons_grow_with_the_number_of_sets():
+    rng = np.random.default_rng(3)
+    shared, compared = rng.integers(0, 2**63, 60, dtype=np.uint64), []
+    for count in (400, 800):
+        region = Region([np.unique(np.append(shared, rng.integers(0, 2**63, 140, dtype=np.uint64))) for _ in range(count)], 90)
+        region.join(np.arange(count))
+        compared.append(region.compared)
+        assert len(set(region.label)) == count
+    assert compared[1] < 2.5 * compared[0]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(int(i), [float(x) for x in rng.normal(size=20)], 1) for i in range(700)]
