@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from giftwise.llm import (
     decontamination,
+    exact_dedup,
     jaccard_join,
     language,
     mixture,
@@ -66,6 +67,12 @@ def token_counts_without_repeated_lines(spark: SparkSession, folder: str, vocabu
     return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.read_ranks(path))
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of several documents with the same text stays, for each document."""
+    marked = exact_dedup.mark_copies(_table(spark, folder, "documents"))
+    return marked.withColumnRenamed("text_digest", "text_sha256")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that stand elsewhere too."""
     return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
