@@ -136,11 +136,10 @@ def mix_sources(documents: DataFrame, seed: int = 7, id_column: str = "doc_id",
 
 
 def mixed_documents(documents: DataFrame, seed: int = 7) -> DataFrame:
-    """The documents of the mix, one row for each copy that it takes; `copy` numbers them from 1."""
-    taken = (
-        mix_sources(documents, seed).filter("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
-        .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
-    )
-    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (size == F.col("_size"))
-    return documents.join(taken.hint("shuffle_hash"), same).select(*documents.columns, F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+    """The documents of the mix, one row for each copy that it takes; `copy` numbers them from 1 and replaces a column of that name."""
+    taken = mix_sources(documents, seed).filter("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("of"), size.alias("words"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & F.col("of").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size"))
+    copies = rows.join(taken.hint("shuffle_hash"), same).select("row", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+    return copies.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "copy"), "copy")

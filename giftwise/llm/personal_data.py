@@ -18,9 +18,37 @@ CALLS = r"(?i)\b(?:tel|phone|telephone|mobile|call|fax|mob|gsm|telefon|teléfono
 NUMBERS = r"(?i)\b(?:order|invoice|isbn|issn|no|nr|id|ref)\b[^\r\n0-9]{0,12}$"
 LEAST_SCORE = 0.5
 BEFORE = 40
+#: Matches that are placed in one go; more are placed block by block, so that time grows with their number.
+BLOCK = 128
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """then(value), with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _blocks(values: Column, each: Callable[[Column, Column], Column]) -> Column:
+    """each(block, its number) for all blocks of a long array."""
+    last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+    numbers = F.when(F.size(values) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(numbers, lambda b: each(F.slice(values, b * BLOCK + 1, F.lit(BLOCK)), b))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of the integers, what `add` makes of 0 and all those before it."""
+
+    def before(part: Column, start: Column) -> Column:
+        none = F.struct(start.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(part, none, lambda s, x: F.struct(add(s["at"], x).alias("at"), F.array_append(s["out"], s["at"]).alias("out")))["out"]
+
+    def placed(v: Column) -> Column:
+        totals = _blocks(v, lambda part, _: F.aggregate(part, F.lit(0), add))
+        return _with(before(totals, F.lit(0)), lambda starts: F.flatten(_blocks(v, lambda part, b: before(part, F.get(starts, b)))))
+
+    return _with(values, placed)
+
+
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -98,14 +126,13 @@ KINDS = (
 def _spans(kind: Kind, text: Column, found: Column) -> Column:
     """The confirmed spans of one kind. Splitting by the pattern gives the text between matches; lengths of both add up to places."""
 
-    def place(state: Column, match: Column) -> Column:
-        begin = state["at"] + F.length(match["gap"])
-        span = F.struct(match["found"].alias("found"), F.right(match["gap"], F.lit(BEFORE)).alias("before"), begin.alias("begin"))
-        return F.struct((begin + F.length(match["found"])).alias("at"), F.array_append(state["out"], span).alias("out"))
-
     gaps = F.slice(F.split(text, kind.pattern, -1), 1, F.size(found))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<found:string,before:string,begin:int>>").alias("out"))
-    placed = F.aggregate(F.arrays_zip(found.alias("found"), gaps.alias("gap")), none, place)["out"]
+    sized = F.transform(F.arrays_zip(found.alias("found"), gaps.alias("gap")), lambda m: F.struct(
+        m["found"].alias("found"), F.right(m["gap"], F.lit(BEFORE)).alias("before"), F.length(m["gap"]).alias("gap"), F.length(m["found"]).alias("length"),
+    ))
+    placed = _with(sized, lambda all_: F.zip_with(all_, running(F.transform(all_, lambda m: m["gap"] + m["length"]), lambda a, b: a + b), lambda m, at: F.struct(
+        m["found"].alias("found"), m["before"].alias("before"), (at + m["gap"]).alias("begin"),
+    )))
     scored = F.transform(placed, lambda m: F.struct(
         F.lit(kind.name).alias("kind"), m["begin"].alias("begin"), (m["begin"] + F.length(m["found"])).alias("end"),
         kind.score(m["found"], m["before"]).alias("score"),
@@ -131,22 +158,29 @@ def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     All other columns stay as they are.
     """
 
-    def cut(state: Column, span: Column) -> Column:
-        piece = F.substring(F.col(text_column), state["at"] + 1, span["begin"] - state["at"])
-        new = F.struct(span["end"].alias("at"), F.concat(state["out"], piece, F.lit("["), span["kind"], F.lit("]")).alias("out"))
-        return F.when(span["begin"] >= state["at"], new).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
+    text = F.col(text_column).cast("string")
+
+    def masked(spans: Column) -> Column:
+        ends = _with(F.transform(spans, lambda s: s["end"]), lambda e: running(e, lambda a, b: F.greatest(a, b)))
+        after = F.zip_with(spans, ends, lambda s, at: F.struct(at.alias("at"), s["begin"].alias("begin"), s["kind"].alias("kind")))
+        pieces = _with(F.filter(after, lambda s: s["begin"] >= s["at"]), lambda kept: F.array_join(_blocks(kept, lambda part, _: piece(part)), ""))
+        return F.concat(pieces, F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text)))
+
+    def piece(part: Column) -> Column:
+        """The text up to the last span of a block, cut out once, with each span's kind in its place."""
+        begin, end = F.get(part, F.lit(0))["at"], F.element_at(part, -1)["begin"]
+        own = F.struct(F.substring(text, begin + 1, end - begin).alias("text"), begin.alias("begin"), part.alias("part"))
+        return _with(own, lambda o: F.array_join(F.transform(o["part"], lambda s: F.concat(
+            F.substring(o["text"], s["at"] - o["begin"] + 1, s["begin"] - s["at"]), F.lit("["), s["kind"], F.lit("]"),
+        )), ""))
 
     ordered = F.transform(
         F.sort_array(F.transform("_spans", lambda s: F.struct(s["begin"], (-s["end"]).alias("last"), s["kind"]))),
         lambda s: F.struct(s["begin"].alias("begin"), (-s["last"]).alias("end"), s["kind"].alias("kind")),
     )
-    masked = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-        lambda state: F.concat(state["out"], F.substring(F.col(text_column), state["at"] + 1, F.length(text_column))),
-    )
     found = find_personal_data(documents.select(F.struct("*").alias("_row"), F.col(text_column)), text_column)
     return (
         found.select("_row.*", F.col("spans").alias("_spans"))
-        .withColumn(text_column, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text_column)))
+        .withColumn(text_column, F.when(F.size("_spans") > 0, _with(ordered, masked)).otherwise(F.col(text_column)))
         .drop("_spans")
     )
