@@ -24,7 +24,8 @@ SALTS = 32
 def _frequent_cells(rows: DataFrame) -> list[int]:
     """Cells, of CELLS to which texts are dealt by hash, that hold more than a 256th of all rows; 256 at most."""
     counts = rows.groupBy("cell").count().collect()
-    return [r["cell"] for r in counts if r["count"] * 256 > sum(c["count"] for c in counts)]
+    total = sum(r["count"] for r in counts)
+    return [r["cell"] for r in counts if r["count"] * 256 > total]
 
 
 def sha256(text: Column) -> Column:
