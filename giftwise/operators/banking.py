@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftwise.functions.text import ci, digits_value
-from giftwise.operators.matching import AUTOMATIC_SCORE, best_by_name, name_candidates
+from giftwise.operators.matching import AUTOMATIC_SCORE, best_matches, name_candidates
 
 DEFAULT_PAYMENT_INSTRUMENT = 5
 OUTGOING = "GeldUitgegeven"
@@ -225,7 +225,7 @@ def _route_all(tx: DataFrame, contacts: DataFrame, threshold: float) -> DataFram
     A payment reference to a known contact decides, whoever the payer is. Otherwise the payer's name does, if one contact alone
     matches it best. Transactions are joined with one row for each payer name, not with its candidates.
     """
-    names = best_by_name(name_candidates(_payer_names(tx), contacts))
+    names = best_matches(_payer_names(tx), contacts)
     known = contacts.select(F.col("contact_id").alias("_known")).distinct()
     joined = tx.join(names, "party_name", "left").join(known, F.col("contact_id") == F.col("_known"), "left")
     referred = F.col("_known").isNotNull()
