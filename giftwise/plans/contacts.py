@@ -15,6 +15,7 @@ from giftwise.operators import channels as ch
 from giftwise.operators import components as cc
 from giftwise.operators import contacts as co
 from giftwise.operators import households as hh
+from giftwise.operators.registry import register
 from giftwise.sources.tables import Tables
 
 
@@ -192,6 +193,18 @@ def assign_surrogate_ids(spark: SparkSession, source: str) -> DataFrame:
     return ContactStages(spark, source).surrogates.select("contact_id", "parent_id", "key_type", "slot", "value")
 
 
+def keep_extra_contact_ids(relations: DataFrame, relation_keys: DataFrame, editors: DataFrame, registry: str, run: int) -> DataFrame:
+    """Give the extra contacts of a run ids that later runs keep, and list all ids given so far.
+
+    An extra contact is recognised by its parent, channel and initials. `registry` is the folder in which the runs store their ids.
+    """
+    selected = co.select_contacts(relations)
+    extras = hh.derive_extra_contacts(co.latest_rows(selected), ch.parse_channels(relation_keys))
+    in_use = selected.select("contact_id").unionByName(editors.select("contact_id")).agg(F.max("contact_id")).first()[0]
+    given = register(extras.select("parent_id", "key_type", "value", "initials"), registry, run, in_use or 0)
+    return given.select(F.col("id").alias("contact_id"), "parent_id", "key_type", "value", "initials", F.col("run").alias("first_run"), "active")
+
+
 def append_seed_contacts(spark: SparkSession, source: str) -> DataFrame:
     s = ContactStages(spark, source)
     return co.append_seed_contacts(s.selected, s.editors)
