@@ -9,7 +9,8 @@ from giftwise.operators import banking as bk
 from giftwise.operators import channels as ch
 from giftwise.operators import contacts as co
 from giftwise.operators import giving, ledger
-from giftwise.session import stored
+from giftwise.operators.evidence import match_by_evidence
+from giftwise.session import publish, stored
 from giftwise.sources.tables import Tables
 
 KEY = bk.TX_KEY
@@ -156,7 +157,7 @@ def reconcile_first_imports(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile each bank statement once, however often two deliveries brought it.
 
     A line is ignored, credited to the contact that its payment reference names, or decided by the payer's name. Contributions
-    and the queue for manual review are written as tables in the shared folder; a line for review carries the suggested contact.
+    and the queue for manual review are published as `contributions` and `review_queue`; a line for review carries the suggested contact.
     """
     lines = stored(
         _reconciled(Tables(spark, source)).select(
@@ -165,8 +166,8 @@ def reconcile_first_imports(spark: SparkSession, source: str) -> DataFrame:
         ),
         "reconciled-lines",
     )
-    stored(lines.filter("route = 'create'").drop("basis", "route"), "contributions")
-    stored(lines.filter("route = 'review'").drop("basis", "route"), "review-queue")
+    publish(lines.filter("route = 'create'").drop("basis", "route"), "contributions")
+    publish(lines.filter("route = 'review'").drop("basis", "route"), "review_queue")
     return lines
 
 
@@ -180,6 +181,26 @@ def bank_match_quality(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def match_payers_by_evidence(spark: SparkSession, source: str) -> DataFrame:
+    """Who most likely paid each statement line, judged by name, first name and account, with the probability.
+
+    The payment reference takes no part; it stands beside the result to check it. The learned weights are published as
+    `payer_match_weights`.
+    """
+    t = Tables(spark, source)
+    contacts = matching_contacts(t.relations)
+    known = contacts.select(F.col("contact_id").alias("reference_id"))
+    lines = _first_deliveries(t).filter(~F.col("ignored")).select("delivery", *KEY, F.col("contact_id").alias("reference_id"), "party_name", "party_iban")
+    lines = stored(lines, "payments")
+    accounts = ch.parse_bank_details(t.relation_keys).select("contact_id", "iban").join(contacts.select("contact_id"), "contact_id", "left_semi").distinct()
+    found, weights = match_by_evidence(lines, contacts, accounts)
+    publish(weights, "payer_match_weights")
+    payer = lines["party_name"].eqNullSafe(found["party_name"]) & lines["party_iban"].eqNullSafe(found["party_iban"])
+    checked = lines.join(found, payer, "left").select("delivery", *KEY, "reference_id", found["contact_id"], "probability")
+    referred = checked.join(known.withColumn("known", F.lit(True)), "reference_id", "left")
+    return referred.select("delivery", *KEY, F.when(F.col("known"), F.col("reference_id")).alias("reference_id"), "contact_id", "probability")
+
+
 def double_booked_gifts(spark: SparkSession, source: str) -> DataFrame:
     """Bank payments that the contribution export holds too, so that no gift is credited twice when both are loaded."""
     t = Tables(spark, source)

@@ -64,6 +64,14 @@ class ContactStages:
     def surrogates(self) -> DataFrame:
         return hh.assign_surrogate_ids(self.extras, self.highest_id)
 
+    @cached_property
+    def named_extras(self) -> DataFrame:
+        """Extra contacts with their ids, their names cleansed like those of legacy contacts."""
+        return co.cleanse_names(self.surrogates.select(
+            "contact_id", "parent_id", "key_type", "value", "cod", "modified_date", F.lit(None).cast("string").alias("voornaam"),
+            F.col("title").alias("tit"), F.col("initials").alias("na2"), F.col("prefix").alias("hisn"), F.col("surname").alias("na1"),
+        ))
+
     @cached_property
     def bank_slots(self) -> DataFrame:
         return ch.attach_bank_slots(self.latest, self.banks)
@@ -293,11 +301,7 @@ def build_extra_contacts(spark: SparkSession, source: str) -> DataFrame:
     """
     s = ContactStages(spark, source)
     parents = s.latest.select(F.col("contact_id").alias("parent_id"), "ad1", "huisnr", "pos", "pla", "lan")
-    named = s.surrogates.select(
-        "contact_id", "parent_id", "key_type", "value", "cod", F.lit(None).cast("string").alias("voornaam"),
-        F.col("title").alias("tit"), F.col("initials").alias("na2"), F.col("prefix").alias("hisn"), F.col("surname").alias("na1"),
-    )
-    placed = co.decode_country(co.cleanse_names(named).join(parents, "parent_id"), s.tables.code_rows)
+    placed = co.decode_country(s.named_extras.join(parents, "parent_id"), s.tables.code_rows)
     address = co.mail_address()
     channel = lambda kind: F.when(F.col("key_type") == kind, F.col("value")).otherwise(F.lit(""))
     return co.standardize_country(placed, s.tables.value_maps).select(

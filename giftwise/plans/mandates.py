@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from giftwise.operators import ledger
 from giftwise.operators import mandates as md
-from giftwise.session import stored
+from giftwise.session import publish, stored
 from giftwise.sources.tables import Tables
 
 
@@ -78,9 +78,9 @@ def pledge_fulfilment(spark: SparkSession, source: str) -> DataFrame:
 def validate_mandates(spark: SparkSession, source: str) -> DataFrame:
     """One row for each problem for which a bank would reject a mandate.
 
-    Writes two tables to the shared folder: the mandates without problems, for the importer, and the others with their problems.
+    Publishes two tables: `mandates`, those without problems, for the importer, and `rejected_mandates` with their problems.
     """
     checked = stored(md.with_problems(build_mandates(spark, source)), "checked-mandates")
-    stored(checked.filter(F.size("problems") == 0).drop("problems"), "mandates")
-    rejected = stored(checked.filter(F.size("problems") > 0), "rejected-mandates")
+    publish(checked.filter(F.size("problems") == 0).drop("problems"), "mandates")
+    rejected = publish(checked.filter(F.size("problems") > 0), "rejected_mandates")
     return rejected.select("contact_id", "iban", "MndtId", "amount", F.explode("problems").alias("reason"))

@@ -53,21 +53,12 @@ def _typed(schema_source: DataFrame, df: DataFrame) -> DataFrame:
     )
 
 
-def _repair(first: Column, initials: Column) -> tuple[Column, Column]:
-    """Initials repair on arbitrary columns (see `contacts.repair_initials`)."""
-    cond = (first.isNull() | (first == "")) & initials.isNotNull() & (initials != "") & (initials != "---") & ~initials.contains(".")
-    return (
-        F.when(cond, initials).otherwise(first),
-        F.when(cond, F.concat(F.substring(initials, 1, 1), F.lit("."))).otherwise(initials),
-    )
-
-
 def prepare_contacts_from(s: HistoryStages) -> DataFrame:
     """The clean CRM-ready contact table: legacy contacts, extra contacts and seed editors.
 
     Order of the cleansing rules: households are linked on the raw rows; the
     not-a-head marker is then cleared; extra contacts are derived from the
-    uncleansed parents and stay individuals; initials are repaired before titles, types,
+    uncleansed parents, cleansed by the same rules and stay individuals; initials are repaired before titles, types,
     organisation names and role suffixes; seeds are added last and not
     cleansed.
     """
@@ -100,13 +91,12 @@ def prepare_contacts_from(s: HistoryStages) -> DataFrame:
         F.col("contact_id").alias("parent_id"), "address_line", "street", "house_number", "postcode", "city",
         "country", "editor_id", "created_date",
     )
-    first, initials = _repair(F.lit(None).cast("string"), F.col("initials"))
     extras = (
-        s.surrogates.join(parents, "parent_id", "inner")
+        s.named_extras.join(parents, "parent_id", "inner")
         .select(
             "contact_id", F.col("contact_id").alias("external_id"), F.lit(co.ORIGIN_EXTRA).alias("origin"),
-            F.lit(False).alias("is_seed"), F.lit(INDIVIDUAL).alias("contact_type"), co.normalized_title("title").alias("title"),
-            first.alias("first_name"), initials.alias("initials"), "prefix", co.with_role(F.col("surname")).alias("surname"),
+            F.lit(False).alias("is_seed"), F.lit(INDIVIDUAL).alias("contact_type"), "title",
+            F.col("voornaam").alias("first_name"), F.col("na2").alias("initials"), F.col("hisn").alias("prefix"), "surname",
             "address_line", "street", "house_number", "postcode", "city", "country", F.col("cod").alias("flags"),
             "editor_id", "created_date", "modified_date", F.col("parent_id").alias("address_owner"),
             F.lit(0).alias("head_count"),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _local_roots: dict[str, str] = {}
 
@@ -59,3 +61,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{state_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a result for the next system to `results/<name>` in the shared folder, as a run of its own, and read it back.
+
+    `published` finds the newest run, so a rerun replaces the result for every reader while earlier ones stay as they were.
+    """
+    run = datetime.now(timezone.utc).strftime("r%Y%m%dT%H%M%S%f")
+    path = f"{state_root(df.sparkSession)}/results/{name}/run={run}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The rows that the newest run wrote with `publish`."""
+    runs = spark.read.parquet(f"{state_root(spark)}/results/{name}")
+    return runs.filter(F.col("run") == runs.agg(F.max("run")).first()[0]).drop("run")
