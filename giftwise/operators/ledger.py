@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftwise.functions.text import all_digits, ci, comma_free, digits_value
+from giftwise.functions.text import all_digits, ci, comma_free, digits_value, is_true
 
 JOURNAL_COLUMNS = [
     "dagboek", "boekdatum", "boekstuk", "rekening", "kostenpl", "deb_cred", "currency",
@@ -176,6 +176,30 @@ def build_contributions(journal: DataFrame, value_maps: DataFrame) -> DataFrame:
     )
 
 
+def income_outcomes(journal: DataFrame, crm_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines and amount for each (year, account, outcome), and the income lines whose contact the CRM does not have.
+
+    Outcomes: `not_income` for other accounts, `left_out` for lines that the income filter drops, `no_contact`, else `credited`. Lines of one
+    contact are added up before they meet the CRM's ids, so the anonymous giver is one row for each account and year.
+    """
+    income = is_true(F.col("rekening").startswith("8"))
+    lines = journal.select(
+        "*", F.when(~income, "not_income").when(~is_true(income_line_predicate()), "left_out").alias("dropped"),
+        contribution_contact_id().alias("contribution_contact_id"), signed_amount().alias("total_amount"),
+    )
+    contact = F.when(F.col("dropped").isNull(), F.col("contribution_contact_id")).alias("contact_id")
+    summed = lines.groupBy(F.year("boekdatum").alias("year"), "rekening", "dropped", contact).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("total_amount").cast("decimal(28,2)")).cast("decimal(28,2)").alias("sum")
+    )
+    known = crm_ids.select(F.col("id").alias("contact_id"), F.lit(True).alias("known"))
+    outcome = F.coalesce("dropped", F.when(F.col("known"), "credited"), F.lit("no_contact")).alias("outcome")
+    totals = summed.join(known, "contact_id", "left").groupBy("year", "rekening", outcome).agg(
+        F.sum("n").alias("n_lines"), F.sum("sum").cast("decimal(28,2)").alias("amount")
+    )
+    missing = lines.filter("dropped is null").join(known.withColumnRenamed("contact_id", "contribution_contact_id"), "contribution_contact_id", "left_anti")
+    return totals, missing.drop("dropped")
+
+
 def quarantine_checks() -> Column:
     """Array of (reason, value) for every format check the line fails."""
     checks = [

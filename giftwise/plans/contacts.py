@@ -16,6 +16,7 @@ from giftwise.operators import components as cc
 from giftwise.operators import contacts as co
 from giftwise.operators import households as hh
 from giftwise.operators.registry import register
+from giftwise.operators.selections import flag_bitmaps, flag_pairs
 from giftwise.sources.tables import Tables
 
 
@@ -293,6 +294,11 @@ def contact_merge_proposals(spark: SparkSession, source: str) -> DataFrame:
     return co.merge_proposals(link_contacts_by_shared_keys(spark, source).join(changed, "contact_id"))
 
 
+def contact_flag_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """How many contacts hold both of two flags, for every pair, to see how selections overlap."""
+    return flag_pairs(flag_bitmaps(ContactStages(spark, source).latest))
+
+
 def build_extra_contacts(spark: SparkSession, source: str) -> DataFrame:
     """Contacts derived from other people's e-mail addresses and mobile numbers, cleansed, with address and channel.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftwise.operators import history as hi
+from giftwise.operators import ledger
 from giftwise.operators.channels import EMAIL
 from giftwise.plans.contacts import ContactStages
-from giftwise.session import stored
+from giftwise.session import publish, stored
 from giftwise.sources import notes as nt
 from giftwise.sources.tables import write_snapshot
 
@@ -161,6 +162,17 @@ def reload_crm_contacts(spark: SparkSession, source: str) -> DataFrame:
     return HistoryStages(spark, source).crm_reloaded
 
 
+def account_for_income(spark: SparkSession, source: str) -> DataFrame:
+    """Account for every journal line: credited to a CRM contact, without one, or left out, by year and account.
+
+    The lines whose contact the CRM would refuse are published as `income_without_contact` for repair.
+    """
+    s = HistoryStages(spark, source)
+    totals, missing = ledger.income_outcomes(s.tables.journal_lines, stored(s.crm_reloaded.select("id").distinct(), "crm-ids"))
+    publish(missing, "income_without_contact")
+    return totals
+
+
 def purge_log_range(spark: SparkSession, source: str) -> DataFrame:
     return hi.purge_log_range(HistoryStages(spark, source).tables.crm_log)
 
