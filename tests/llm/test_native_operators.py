@@ -125,3 +125,22 @@ def test_personal_data(spark):
     assert masked.columns == table.columns
     texts = {r.doc_id: r.text for r in masked.collect()}
     assert texts[4] == "write to [email] or [phone] now" and texts[3] == more[2][1] and texts[5] is None
+
+
+def test_many_addresses_in_one_text(spark):
+    """More spans than are placed in one go, in a text with letters of several bytes; the addresses are made up."""
+    parts = [f"é a{i}@b.nl" for i in range(700)]
+    table = spark.createDataFrame([(1, " ".join(parts), "x")], "doc_id long, text string, spans string")
+    spans = find_personal_data(table).first().spans
+    text = " ".join(parts)
+    assert [text[s.begin : s.end] for s in spans if s.kind == "email"] == [p[2:] for p in parts]
+    assert mask_personal_data(table).first().text == " ".join(["é [email]"] * 700)
+
+
+def test_mixed_documents_keep_columns(spark):
+    rows = [(i, "word " * (i % 7), f"s{i % 3}", i, -i) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, size int")
+    mixed = mixed_documents(table)
+    assert mixed.columns == [*table.columns, "copy"]
+    assert all(r.copies == r.doc_id and r["size"] == -r.doc_id for r in mixed.collect())
+    assert mixed_documents(table.limit(0)).count() == 0
