@@ -1,20 +1,13 @@
-"""Remove byte strings that also start earlier in a corpus, by blockwise suffix sorting over a cover sample.
-
-A suffix array of a whole corpus has a row for each byte. Difference-cover
-construction (Kärkkäinen and Burkhardt, "Fast lightweight suffix array construction
-and checking", CPM 2003) sorts one bucket of suffixes at a time and settles long ties
-by the ranks of a sample of suffixes that every comparison meets. That is what this
-does, for suffixes compared up to `width` bytes:
-
-- The sample is a set of positions of which every `width`-byte string holds one, the
-  same one wherever the string stands. Residues have that property for pairs of
-  positions, but take over a tenth of all suffixes at this depth; choosing the lowest of
-  the string's short prefixes takes a thirty-fifth.
-- A bucket holds the sampled suffixes that begin with the same short string. It is
-  sorted on its own, so memory follows the bucket, and a name of the following bytes
-  stands in for their rank.
-- Suffixes between samples are sorted only where a repeated string begins or ends; all
-  others take their sampled neighbour's answer (see `giftwise.llm.repeats`).
+"""Remove byte strings that also start earlier in a corpus, by comparing strings around a sample of positions.
+
+A suffix array of a whole corpus has a row for each byte. Difference-cover construction (Kärkkäinen and Burkhardt, "Fast
+lightweight suffix array construction and checking", CPM 2003) keeps the ranks of a sample of suffixes only. The idea of
+a sample is used here too, but no suffixes are sorted and there are no ranks, as only equal strings matter:
+
+- The sample is a set of positions of which every string of `width` bytes holds one, the same one wherever the string stands.
+  It is chosen by the lowest hash among the string's short substrings.
+- Strings meet by what stands around their sampled position, and are equal if a hash of all their bytes is.
+- Where a repeated string begins or ends, each string of `width` bytes is compared on its own (see `giftwise.llm.repeats`).
 """
 
 from __future__ import annotations
