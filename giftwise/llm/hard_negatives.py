@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftwise.llm.packing import narrowed, widened
 from giftwise.session import stored
 
 BLOCK = 2048
@@ -35,7 +36,7 @@ def _packed(rows: DataFrame, scale: int) -> DataFrame:
                 data[np.arange(data.shape[1]) < length[:, None]] = np.floor(part.column("vector").flatten().to_numpy().astype(np.float64) * scale)
                 own = [part.column(c).to_numpy().astype(np.int64).tobytes() for c in ("id", "mark", "label")]
                 own.append(part.column("limits").flatten().to_numpy().tobytes())
-                columns = [*(pa.array([x]) for x in own), pa.array([data.shape[1]], pa.int32()), pa.array([data.tobytes()])]
+                columns = [*(pa.array([x]) for x in own), pa.array([data.shape[1]], pa.int32()), pa.array([narrowed(data)])]
                 yield pa.RecordBatch.from_arrays(columns, ["ids", "marks", "labels", "limits", "dims", "data"])
 
     return rows.mapInArrow(pack, PACKED)
@@ -60,7 +61,7 @@ def _met(anchors: DataFrame, others: DataFrame, slots: int, pick: Callable, k: i
         for batch in batches:
             for row in batch.to_pylist():
                 ids, marks, labels, a_ids, a_marks, a_labels = (np.frombuffer(row[p + c], np.int64) for p in ("", "a_") for c in ("ids", "marks", "labels"))
-                data, a_data = (np.frombuffer(row[p + "data"], np.float64).reshape(-1, row[p + "dims"]) for p in ("", "a_"))
+                data, a_data = (widened(row[p + "data"], n * row[p + "dims"]).reshape(n, -1) for p, n in (("", len(ids)), ("a_", len(a_ids))))
                 shared = min(data.shape[1], a_data.shape[1])
                 scores = a_data[:, :shared] @ data[:, :shared].T
                 own = (a_ids[:, None] == ids) & (a_marks[:, None] == marks)
@@ -70,10 +71,11 @@ def _met(anchors: DataFrame, others: DataFrame, slots: int, pick: Callable, k: i
                 columns = a_ids[anchor[best]], a_marks[anchor[best]], slot[best].astype(np.int32), ids[other[best]], score[best]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["id", "mark", "slot", "other", "score"])
 
-    # A copy of the anchors, a stated part of the rows, goes to each place; a block of others is in one.
+    # A copy of the anchors, a stated part of the rows, goes to each place; a block of others is in one. All copies together are
+    # far larger than the anchors, so they are dealt out and never broadcast.
     places = F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("place")
     sought = anchors.select(places, *(F.col(c).alias(f"a_{c}") for c in anchors.columns))
-    found = others.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")).join(sought, "place").drop("place").mapInArrow(search, FOUND)
+    found = others.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")).join(sought.hint("merge"), "place").drop("place").mapInArrow(search, FOUND)
     order = Window.partitionBy("id", "mark", "slot").orderBy(F.desc("score"), "other")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
@@ -93,10 +95,10 @@ def mine_hard_negatives(
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & vector.isNotNull() & finite)
     label = F.col(label_column).cast("long").alias("label")
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(label, vector).alias("mark"), label, F.array().cast("array<long>").alias("limits"), vector.alias("vector"), is_anchor.alias("anchor")).dropDuplicates(["id", "mark"])
+    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(label, vector).alias("mark"), label, F.array().cast("array<long>").alias("limits"), vector.alias("vector"), is_anchor.alias("anchor"))
     places = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = stored(_packed(rows.drop("anchor"), scale), "negatives")
-    chosen = rows.filter("anchor").drop("anchor")
+    others = stored(_packed(rows.drop("anchor").dropDuplicates(["id", "mark"]), scale), "negatives")
+    chosen = rows.filter("anchor").drop("anchor").dropDuplicates(["id", "mark"])
 
     def same_label(row: dict, scores: np.ndarray, alike: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
         anchor, other = np.nonzero(alike & ~own)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from giftwise.llm.packing import narrowed, widened
 from giftwise.session import stored
 
 STEP = 8
@@ -33,7 +34,7 @@ def pack_vectors(vectors: DataFrame, scale: int) -> DataFrame:
                 lengths = part.column("vector").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
                 data = np.zeros((len(lengths), max(1, lengths.max())))
                 data[np.arange(data.shape[1]) < lengths[:, None]] = np.floor(part.column("vector").flatten().to_numpy().astype(np.float64) * scale)
-                row = [at, part.column("id").to_numpy().tobytes(), part.column("mark").to_numpy().tobytes(), data.shape[1], np.ascontiguousarray(data.T).tobytes()]
+                row = [at, part.column("id").to_numpy().tobytes(), part.column("mark").to_numpy().tobytes(), data.shape[1], narrowed(np.ascontiguousarray(data.T))]
                 yield pa.RecordBatch.from_arrays([pa.array([x]) if i not in (0, 3) else pa.array([x], pa.int32()) for i, x in enumerate(row)], ["slot", "ids", "marks", "dims", "data"])
 
     return vectors.mapInArrow(pack, PACKED)
@@ -83,11 +84,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
     vector = F.col(vector_column)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(F.col(id_column).isNotNull() & vector.isNotNull() & finite)
-    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(vector).alias("mark"), vector.alias("vector"), is_query.alias("query")).dropDuplicates(["id", "mark"])
-    queries = stored(pack_vectors(rows.filter("query").drop("query"), scale), "queries")
+    rows = rows.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(vector).alias("mark"), vector.alias("vector"), is_query.alias("query"))
+    queries = stored(pack_vectors(rows.filter("query").drop("query").dropDuplicates(["id", "mark"]), scale), "queries")
     slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = pack_vectors(rows.drop("query"), scale).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    # A copy of the queries, a stated part of the rows, goes to each slot; a candidate block is in one slot.
+    candidates = pack_vectors(rows.drop("query").dropDuplicates(["id", "mark"]), scale).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
+    # A copy of the queries, a stated part of the rows, goes to each slot; a candidate block is in one slot. All copies together are
+    # far larger than the queries, so they are dealt out and never broadcast.
     sought = queries.select(F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"), *(F.col(c).alias(f"q_{c}") for c in ("ids", "marks", "dims", "data")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
             for r in range(batch.num_rows):
                 row = {c: batch.column(c)[r].as_py() for c in batch.schema.names}
                 ids, marks, q_ids, q_marks = (np.frombuffer(row[c], np.int64) for c in ("ids", "marks", "q_ids", "q_marks"))
-                c, q = (np.frombuffer(row[x], np.float64).reshape(row[d], -1) for x, d in (("data", "dims"), ("q_data", "q_dims")))
+                c, q = (widened(row[x], row[d] * n).reshape(row[d], n) for x, d, n in (("data", "dims", len(ids)), ("q_data", "q_dims", len(q_ids))))
                 shared = min(len(c), len(q))
                 own = (q_ids[:, None] == ids) & (q_marks[:, None] == marks)
                 best = best_of_block(np.ascontiguousarray(q[:shared].T), c[:shared], ids, own, k)
@@ -104,6 +106,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, scale: in
                 columns = [np.repeat(q_ids, size), np.repeat(q_marks, size), ids[place], np.concatenate([s for _, s in best]).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["query_id", "mark", "vec_id", "score"])
 
-    found = candidates.join(sought, "slot").drop("slot").mapInArrow(search, "query_id long, mark long, vec_id long, score long")
+    found = candidates.join(sought.hint("merge"), "slot").drop("slot").mapInArrow(search, "query_id long, mark long, vec_id long, score long")
     order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,4 +1,4 @@
-"""Deal many small records out to buckets as a few compressed columns, one row for each bucket and batch."""
+"""Deal many small records out to buckets as a few compressed columns, one row for each bucket and batch, and pack vectors of whole numbers."""
 
 from __future__ import annotations
 
@@ -43,3 +43,14 @@ def opened(payloads: pa.ChunkedArray, planes: Planes) -> dict[str, np.ndarray]:
             parts[k].append(np.ascontiguousarray(column.T).view(kind).reshape(n))
             at += n * size
     return {k: np.concatenate(v) for k, v in parts.items()}
+
+
+def narrowed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as hold them all."""
+    most = np.abs(numbers).max(initial=0)
+    return numbers.astype(next((kind for kind in (np.int16, np.int32) if most <= np.iinfo(kind).max), np.float64)).tobytes()
+
+
+def widened(data: bytes, count: int) -> np.ndarray:
+    """What `narrowed` packed, so many numbers."""
+    return np.frombuffer(data, {2: np.int16, 4: np.int32, 8: np.float64}[len(data) // count]).astype(np.float64)

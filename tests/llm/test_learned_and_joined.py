@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from giftwise.llm import token_counts as tc
+from giftwise.llm.hard_negatives import mine_hard_negatives
 from giftwise.llm.jaccard_join import Region, link_similar_texts, one_of_each_group, region_names
 from giftwise.llm.language import fit_languages, predict_language
 from giftwise.llm.nearest import nearest_vectors
@@ -139,6 +140,13 @@ def test_nearest_vectors(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_vectors_are_not_broadcast(spark):
+    """Each slot gets a copy of the queries, so together the copies can be larger than all rows."""
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.lit(40000.5)).alias("embedding"), (F.col("id") % 3).alias("label"))
+    for found in (nearest_vectors(vectors, F.col("vec_id") % 100 == 0), mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)):
+        assert re.search(r"SortMergeJoin \[(slot|place)#", found._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.fixture(scope="module")
 def ranks():
     tokens = [bytes([b]) for b in range(256)] + [b" a", b"ab", b" ab", b"th", b"the", b" the", b"  ", b"\n\n", b"12"]
