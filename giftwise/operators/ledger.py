@@ -225,10 +225,16 @@ def quarantine_journal_lines(journal: DataFrame) -> DataFrame:
 
 
 def repeated_journal_lines(journal: DataFrame) -> DataFrame:
-    """Lines occurring more than once with identical content (NULL equals NULL)."""
+    """Lines occurring more than once with identical content (NULL equals NULL).
+
+    A digest stands for the columns that aren't returned: most lines are unique, so whole lines would fill the memory of the grouping.
+    """
+    shown = ["boekstuk", "boekdatum", "rekening", "relatienr", "bedrag"]
+    content = F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in JOURNAL_COLUMNS if c not in shown)))
     return (
-        journal.groupBy(*JOURNAL_COLUMNS)
+        journal.select(*shown, F.unhex(F.sha2(content, 256)).alias("rest"))
+        .groupBy(*shown, "rest")
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") >= 2)
-        .select("boekstuk", "boekdatum", "rekening", "relatienr", "bedrag", "n_copies")
+        .select(*shown, "n_copies")
     )
