@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from giftwise.operators import evidence
 from giftwise.operators.evidence import LEVELS, match_by_evidence
 from giftwise.plans import banking, contacts, mandates, migration
 from giftwise.session import publish, published
@@ -67,3 +68,15 @@ def test_extra_contacts_are_cleansed_alike(spark, sf):
     assert {r[0] for r in prepared.select("contact_type").distinct().collect()} == {"Individual"}
     assert prepared.filter("flags like '%TGN%'").count() > 0
     assert sorted(map(str, prepared.select(names).collect())) == sorted(map(str, built.select(names).collect()))
+
+
+def test_namesakes_are_compared_once(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(evidence, "_compared", lambda pairs, *kept, levels=evidence._compared: compared.append(pairs.count()) or levels(pairs, *kept))
+    people = [(i, FIRST[i % 4], None, LAST[i % 2]) for i in range(2000)]
+    known = spark.createDataFrame(people, "contact_id bigint, voornaam string, na2 string, na1 string")
+    payments = [(f"{FIRST[i % 4]} {LAST[i % 2]}", f"NL{i}") for i in range(40)]
+    accounts = spark.createDataFrame([(i, f"NL{i}") for i in range(20)], "contact_id bigint, iban string")
+    found, _ = match_by_evidence(spark.createDataFrame(payments, "party_name string, party_iban string"), known, accounts)
+    assert {(r.party_iban, r.contact_id) for r in found.collect()} == {(f"NL{i}", i) for i in range(20)}
+    assert sum(compared) < 1000
