@@ -70,6 +70,14 @@ def test_extra_contacts_are_cleansed_alike(spark, sf):
     assert sorted(map(str, prepared.select(names).collect())) == sorted(map(str, built.select(names).collect()))
 
 
+def test_contacts_without_a_surname(spark):
+    known = spark.createDataFrame([(1, "Jan", "J", None), (2, None, None, None), (3, "Eva", "E", "Bos")], "contact_id bigint, voornaam string, na2 string, na1 string")
+    payments = spark.createDataFrame([("Jan", "NL1"), ("Eva Bos", "NL3")], "party_name string, party_iban string")
+    accounts = spark.createDataFrame([(1, "NL1"), (2, "NL1"), (3, "NL3")], "contact_id bigint, iban string")
+    found, _ = match_by_evidence(payments, known, accounts)
+    assert ("Eva Bos", 3) in {(r.party_name, r.contact_id) for r in found.collect()}
+
+
 def test_namesakes_are_compared_once(spark, monkeypatch):
     compared = []
     monkeypatch.setattr(evidence, "_compared", lambda pairs, *kept, levels=evidence._compared: compared.append(pairs.count()) or levels(pairs, *kept))
